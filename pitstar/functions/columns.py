@@ -160,3 +160,16 @@ def line_revenue(
     number if set, else its double variant.  A null factor gives null."""
     d = F.coalesce(_col(discount).cast("double"), _col(discount_variant).cast("double"))
     return _col(unit_price).cast("double") * _col(quantity).cast("double") * (F.lit(1.0) - d)
+
+
+# Parts of the day by six-hour block from midnight.
+PARTS_OF_DAY = ["Early Morning", "Morning", "Afternoon", "Evening/Night"]
+TIMES_OF_DAY = ["Night", "Morning", "Afternoon", "Evening"]
+
+
+def hour_part_of_day(hour: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(x) for x in PARTS_OF_DAY]), (F.floor(hour / 6) + 1).cast("int"))
+
+
+def hour_time_of_day(hour: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(x) for x in TIMES_OF_DAY]), (F.floor(hour / 6) + 1).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,19 +44,16 @@ def with_record_columns(df: DataFrame, columns: Sequence[str] | None = None) ->
     )
 
 
-def first_seen(df: DataFrame) -> DataFrame:
+def first_seen(df: DataFrame, by: Sequence[str] = (RECORD_HASH,)) -> DataFrame:
     """Earliest-loaded row per hash (ties: smallest row id).
 
-    ``min`` over a struct that leads with the load time and row id is a
-    mergeable aggregate, so each map task keeps one row per hash before the
-    exchange.
+    Written as ``row_number() == 1``, which Spark plans with a partial
+    group limit before the exchange: each map task keeps one row per hash, so
+    copies of unchanged records across loads never reach the shuffle.  Columns
+    a later step does not read are pruned through the window.
     """
-    rest = [c for c in df.columns if c not in (RECORD_HASH, RECORD_LOADED_AT, ROW_ID)]
-    best = F.min(F.struct(F.col(RECORD_LOADED_AT), F.col(ROW_ID), *[F.col(c) for c in rest])).alias("_v")
-    agg = df.groupBy(RECORD_HASH).agg(best)
-    return agg.select(*[F.col(f"_v.{c}").alias(c) for c in df.columns if c != RECORD_HASH], RECORD_HASH).select(
-        *df.columns
-    )
+    w = Window.partitionBy(*by).orderBy(F.col(RECORD_LOADED_AT), F.col(ROW_ID))
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def new_records(batch: DataFrame, raw: DataFrame) -> DataFrame:

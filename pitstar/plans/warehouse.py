@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pitstar.functions.columns import business_key
 from pitstar.operators.bridge import bridge
-from pitstar.operators.capture import business_columns, capture_changes
+from pitstar.operators.capture import business_columns, capture_changes, first_seen, with_record_columns
 from pitstar.operators.events import event_bridge, unified_bridge
 from pitstar.operators.history import scd2_history
 from pitstar.operators.hooks import hook_frame, peripheral
@@ -74,6 +74,37 @@ class Warehouse:
     def unified_bridge(self) -> DataFrame:
         return self._memo("unified", "", lambda: unified_bridge([self.event_bridge(n) for n in self.spec.build_order()]))
 
+    def thin_raw(self) -> DataFrame:
+        """Raw versions of every resource in one narrow table: ``resource``,
+        ``business_key``, hash, load time, load id and row id.
+
+        All resources share one exchange for the first-seen step and one for
+        history, instead of two per resource.
+        """
+
+        def make():
+            parts = []
+            for n in self.spec.names:
+                snap = self.landing[n]
+                cols = business_columns(snap)
+                hashed = with_record_columns(snap.select(*cols, "_load_id", "_row_id"), cols)
+                parts.append(
+                    hashed.select(
+                        F.lit(n).alias("resource"),
+                        key_text(hashed, self.spec[n].key).alias("business_key"),
+                        RECORD_HASH,
+                        RECORD_LOADED_AT,
+                        "_load_id",
+                        "_row_id",
+                    )
+                )
+            return first_seen(union_all(parts), by=["resource", RECORD_HASH])
+
+        return self._memo("thin_raw", "", make)
+
+    def thin_history(self) -> DataFrame:
+        return self._memo("thin_history", "", lambda: scd2_history(self.thin_raw(), ["resource", "business_key"], self.valid_from))
+
     def versions(self, name: str) -> DataFrame:
         """Thin view of raw versions: resource, business_key, record_hash, loaded_at, load_id."""
         raw = self.raw(name)
