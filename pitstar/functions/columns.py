@@ -173,3 +173,16 @@ def hour_part_of_day(hour: Column) -> Column:
 
 def hour_time_of_day(hour: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in TIMES_OF_DAY]), (F.floor(hour / 6) + 1).cast("int"))
+
+
+def ntz_literal(value) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal from a naive datetime, text or Column.
+
+    Python datetimes would become zone-dependent ``TIMESTAMP`` literals, so
+    they travel as text, whose cast to ``TIMESTAMP_NTZ`` is zone free.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")

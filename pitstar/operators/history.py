@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitstar.functions.columns import end_of_time, epoch
+from pitstar.functions.columns import end_of_time, epoch, ntz_literal
 from pitstar.spec import (
     RECORD_HASH,
     RECORD_IS_CURRENT,
@@ -68,13 +68,13 @@ def current_rows(df: DataFrame) -> DataFrame:
 
 def rows_as_of(history: DataFrame, ts) -> DataFrame:
     """Rows valid at ``ts``: ``valid_from <= ts < valid_to``."""
-    t = F.lit(ts).cast("timestamp_ntz") if not isinstance(ts, Column) else ts
+    t = ntz_literal(ts)
     return history.where((F.col(RECORD_VALID_FROM) <= t) & (F.col(RECORD_VALID_TO) > t))
 
 
 def time_slice(df: DataFrame, col: str, start, end) -> DataFrame:
     """Rows with ``col`` in ``[start, end]``, both ends inclusive."""
-    return df.where(F.col(col).between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+    return df.where(F.col(col).between(ntz_literal(start), ntz_literal(end)))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
@@ -97,8 +97,8 @@ def changed_history(raw: DataFrame, key: Sequence[str], start, end) -> DataFrame
 
 
 def _mark_positions(raw: DataFrame, key: Sequence[str], start, end) -> DataFrame:
-    s = F.lit(start).cast("timestamp_ntz")
-    e = F.lit(end).cast("timestamp_ntz")
+    s = ntz_literal(start)
+    e = ntz_literal(end)
     w = _ordered(key)
     t = F.col(RECORD_LOADED_AT)
     nxt = F.lead(RECORD_LOADED_AT).over(w)
@@ -113,14 +113,14 @@ def _mark_positions(raw: DataFrame, key: Sequence[str], start, end) -> DataFrame
 
 def last_before(raw: DataFrame, key: Sequence[str], ts) -> DataFrame:
     """Latest version per key loaded strictly before ``ts``."""
-    t = F.lit(ts).cast("timestamp_ntz")
+    t = ntz_literal(ts)
     w = Window.partitionBy(*key).orderBy(F.col(RECORD_LOADED_AT).desc(), F.col(RECORD_HASH).desc())
     return raw.where(F.col(RECORD_LOADED_AT) < t).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def first_after(raw: DataFrame, key: Sequence[str], ts) -> DataFrame:
     """Earliest version per key loaded strictly after ``ts``."""
-    t = F.lit(ts).cast("timestamp_ntz")
+    t = ntz_literal(ts)
     w = _ordered(key)
     return raw.where(F.col(RECORD_LOADED_AT) > t).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitstar.functions.columns import load_timestamp
+from pitstar.functions.columns import load_timestamp, ntz_literal
 from pitstar.spec import LOAD_ID, RECORD_LOADED_AT
 
 
@@ -52,7 +52,7 @@ def nth_load_times(landing: dict[str, DataFrame], *positions: int) -> list:
 
 def until_load(df: DataFrame, last_time) -> DataFrame:
     """Landing rows of loads up to and including ``last_time``."""
-    return df.where(load_timestamp(LOAD_ID) <= F.lit(last_time).cast("timestamp_ntz"))
+    return df.where(load_timestamp(LOAD_ID) <= ntz_literal(last_time))
 
 
 def latest_load(df: DataFrame) -> DataFrame:

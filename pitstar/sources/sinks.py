@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitstar.functions.columns import ntz_literal
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -64,7 +66,7 @@ def upsert_by_key(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> Da
 
 def replace_time_range(target: DataFrame, delta: DataFrame, col: str, start, end) -> DataFrame:
     """Target rows outside ``[start, end]`` plus the delta's rows inside it."""
-    s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    s, e = ntz_literal(start), ntz_literal(end)
     inside = F.col(col).between(s, e)
     return target.where(~inside | F.col(col).isNull()).unionByName(delta.where(inside))
 
