@@ -37,8 +37,20 @@ class Warehouse:
     spec: Spec
     landing: Mapping[str, DataFrame]
     valid_from: str = "previous_load"
+    materialize: bool = False
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def _stored(self, df: DataFrame) -> DataFrame:
+        """With ``materialize``, frames and bridges are computed once and
+        checkpointed to the shared folder, so the many plans that reuse them
+        start from stored rows."""
+        if not self.materialize:
+            return df
+        from pitstar.sources.sinks import shared_folder
+
+        shared_folder(df.sparkSession)
+        return df.checkpoint()
+
     def _memo(self, kind: str, name: str, make):
         k = (kind, name)
         if k not in self._cache:
@@ -52,7 +64,7 @@ class Warehouse:
         return self._memo("history", name, lambda: scd2_history(self.raw(name), self.spec[name].key, self.valid_from))
 
     def frame(self, name: str) -> DataFrame:
-        return self._memo("frame", name, lambda: hook_frame(self.history(name), self.spec[name]))
+        return self._memo("frame", name, lambda: self._stored(hook_frame(self.history(name), self.spec[name])))
 
     def peripheral(self, name: str) -> DataFrame:
         return self._memo("peripheral", name, lambda: peripheral(self.frame(name), self.spec[name]))
@@ -60,7 +72,7 @@ class Warehouse:
     def bridge(self, name: str) -> DataFrame:
         def make():
             parents = {p: self.bridge(p) for _, p in self.spec.parents(name)}
-            return bridge(self.frame(name), name, self.spec, parents)
+            return self._stored(bridge(self.frame(name), name, self.spec, parents))
 
         return self._memo("bridge", name, make)
 
@@ -117,9 +129,9 @@ class Warehouse:
         )
 
 
-def open_warehouse(spark: SparkSession, folder: str, valid_from: str = "previous_load", spec: Spec | None = None) -> Warehouse:
+def open_warehouse(spark: SparkSession, folder: str, valid_from: str = "previous_load", spec: Spec | None = None, materialize: bool = False) -> Warehouse:
     spec = spec or shop_spec()
-    return Warehouse(spec, read_all_landing(spark, folder, spec.names), valid_from)
+    return Warehouse(spec, read_all_landing(spark, folder, spec.names), valid_from, materialize)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
