@@ -182,3 +182,31 @@ select _pit_hook__customer__id, first_order_date, active_months, historical_reve
        historical_revenue * case when active_months >= 6 then 2.5 when active_months >= 3 then 2.0 else 1.5 end as lifetime_value,
        _record__updated_at, _record__valid_from, _record__valid_to, _record__is_current
 from a"""
+
+SCD2_HISTORY_OWN_LOAD_SQL = f"""
+with raw as ({RAW_VERSIONS_SQL}),
+w as (
+  select *, lead(loaded_at) over k as nxt, row_number() over k as rn,
+         count(*) over (partition by resource, business_key) as n
+  from raw window k as (partition by resource, business_key order by loaded_at, record_hash))
+select resource, business_key, record_hash, loaded_at,
+       coalesce(nxt, loaded_at) as updated_at,
+       case when rn = 1 then timestamp '1970-01-01 00:00:00' else loaded_at end as valid_from,
+       coalesce(nxt, timestamp '9999-12-31 23:59:59') as valid_to,
+       cast(n - rn + 1 as bigint) as version,
+       cast(case when nxt is null then 1 else 0 end as integer) as is_current
+from w"""
+
+
+def _duplicate_keys_sql(resource: str) -> str:
+    cols = LANDED_COLUMNS[resource]
+    hashed = " || '|' || ".join(f"coalesce(cast({c} as varchar), '_null_')" for c in cols)
+    key = " || '|' || ".join(f"cast({k} as varchar)" for k in LANDED_KEYS[resource])
+    return f"""
+    select '{resource}' as resource, _load_id as load_id, {key} as business_key,
+           count(*) as rows, count(distinct sha256({hashed})) as distinct_contents
+    from landing_{resource} where {key} is not null
+    group by _load_id, {key} having count(*) > 1"""
+
+
+DUPLICATE_KEY_REPORT_SQL = " union all ".join(_duplicate_keys_sql(r) for r in LANDED_COLUMNS)
