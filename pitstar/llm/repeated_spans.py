@@ -151,9 +151,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def match(shard: pd.DataFrame) -> pd.DataFrame:
         found = earliest_documents([np.frombuffer(w, "<u4") for w in shard["words"]], shard["first_doc"].to_numpy())
-        return pd.DataFrame({"segment": shard["segment"], "earliest": [f.astype("<i8").tobytes() for f in found]})
+        return pd.DataFrame({"segment": shard["segment"], "least": [f.min() for f in found], "earliest": [f.astype("<i8").tobytes() for f in found]})
 
-    matched = distinct.groupBy("shard").applyInPandas(match, "segment long, earliest binary")
+    matched = distinct.groupBy("shard").applyInPandas(match, "segment long, least long, earliest binary")
 
     def covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -165,7 +165,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     rows.append((doc_id, start + part[0], start + part[-1] + WINDOW))
             yield pd.DataFrame(rows, columns=["doc_id", "first", "end"])
 
-    spans = segments.select("segment", "doc_id", "start").join(matched, "segment").select("doc_id", "start", "earliest").mapInPandas(covered, "doc_id long, first long, end long")
+    spans = segments.select("segment", "doc_id", "start").join(matched, "segment").where("least < doc_id").select("doc_id", "start", "earliest").mapInPandas(covered, "doc_id long, first long, end long")
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("spans"))
 
 

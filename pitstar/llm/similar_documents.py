@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 from pitstar.llm.shingles import mixed, shingle_set
 from pitstar.llm.stored import broadcast_if_small, components, stored
 
-GROUPS = 32
+GROUPS = 256
 NODE = 64
 #: Largest set of a size class over its smallest.
 CLASS_RATIO = 1.5
@@ -76,19 +76,19 @@ def needed_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
 def tree_pairs(counts: np.ndarray, sizes: np.ndarray, joined: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows that the counts don't exclude and that aren't in one component yet (``joined``)."""
     order = np.lexsort((*counts.T[:4], sizes))
-    counts, sizes, joined = counts[order].astype(np.int64), sizes[order], joined[order]
+    counts, sizes, joined = counts[order], sizes[order], joined[order]
     cuts = np.arange(0, len(sizes), NODE)
     most, least = np.maximum.reduceat(counts, cuts), np.minimum.reduceat(sizes, cuts)
     one = [len(set(joined[c : c + NODE].tolist())) == 1 for c in cuts]
     left, right = [], []
     for i, a in enumerate(cuts):
-        near = np.flatnonzero(np.minimum(most[i], most[i:]).sum(1) >= needed_overlap(least[i] + least[i:], percent)) + i
+        near = np.flatnonzero(np.minimum(most[i], most[i:]).sum(1, dtype=np.int64) >= needed_overlap(least[i] + least[i:], percent)) + i
         for j in near:
             b = cuts[j]
             if one[i] and one[j] and joined[a] == joined[b]:
                 continue
             x, y = counts[a : a + NODE, None], counts[None, b : b + NODE]
-            good = (np.minimum(x, y).sum(2) >= needed_overlap(sizes[a : a + NODE, None] + sizes[None, b : b + NODE], percent)) & (joined[a : a + NODE, None] != joined[None, b : b + NODE])
+            good = (np.minimum(x, y).sum(2, dtype=np.int64) >= needed_overlap(sizes[a : a + NODE, None] + sizes[None, b : b + NODE], percent)) & (joined[a : a + NODE, None] != joined[None, b : b + NODE])
             p, q = np.nonzero(np.triu(good, 1) if i == j else good)
             left.append(order[a + p])
             right.append(order[b + q])
