@@ -1,4 +1,5 @@
 import os
+from functools import cache
 
 import numpy as np
 import pytest
@@ -11,10 +12,15 @@ from pitstar.llm.tokens import encoder
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 
 
+@cache
+def tokenizer(name):
+    whole = Tokenizer.from_file(tokenizer_file(name))
+    whole.encode_special_tokens = True
+    return whole
+
+
 def plain_ids(name, text, end):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
+    return np.array([*tokenizer(name).encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
