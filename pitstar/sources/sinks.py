@@ -80,10 +80,11 @@ def write_clustered(df: DataFrame, path: str, partition_by: Sequence[str], sort_
 
     Rows are shuffled by the partition columns first, so each task writes few
     directories, then sorted within the task by the partition columns and
-    ``sort_by``.
+    ``sort_by``.  Adaptive execution splits a partition value with much data over
+    several tasks, each of which writes a sorted file.
     """
     parts = list(partition_by)
-    out = df.repartition(*[F.col(c) for c in parts]) if parts else df
+    out = df.hint("rebalance", *parts) if parts else df
     out = out.sortWithinPartitions(*parts, *sort_by)
     w = out.write.mode(mode)
     if parts:
@@ -99,7 +100,7 @@ def rewrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], so
     """
     parts = list(partition_by)
     (
-        df.repartition(*[F.col(c) for c in parts])
+        df.hint("rebalance", *parts)
         .sortWithinPartitions(*parts, *sort_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -214,7 +214,8 @@ def pages_stream(pages: DataFrame, state_root: str, checkpoint: str, trigger: st
         prev_dir = _latest_epoch_dir(spark, f"{state_root}/landed", before=epoch)
         if prev_dir:
             prev = spark.read.parquet(prev_dir)
-            newer = recs.select("url", F.col("fetched_at").alias("__t")).distinct()
+            # A newer fetch replaces the page's records even if it holds none.
+            newer = latest.select("url", F.col("fetched_at").alias("__t"))
             keep_old = prev.join(newer, "url", "left").where(F.col("__t").isNull() | (F.col("__t") < F.col("fetched_at"))).drop("__t")
             stale = keep_old.select("url").distinct()
             recs = keep_old.unionByName(recs.join(stale, "url", "left_anti"))

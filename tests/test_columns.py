@@ -1,7 +1,7 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import LongType
 
 from pitstar.functions.columns import (
     composite_hook,
@@ -45,7 +45,6 @@ def test_double_text_is_shortest_round_trip(spark):
     df = spark.createDataFrame([(24.01,), (4.0,), (1e7,), (12345678.5,), (0.00012,), (0.0,)], "x double")
     got = [r["t"] for r in df.select(double_text("x").alias("t")).collect()]
     assert got == ["24.01", "4.0", "10000000.0", "12345678.5", "0.00012", "0.0"]
-    assert DoubleType()
 
 
 def test_snake_case(spark):
