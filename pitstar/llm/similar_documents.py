@@ -26,13 +26,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pitstar.llm.shingles import mixed, shingle_set
 from pitstar.llm.stored import broadcast_if_small, components, stored
 
 GROUPS = 256
 NODE = 64
+#: Members of a leaf that one task searches at about most, besides those outside its largest known component.
+LEAF_PART = 4096
 #: Largest set of a size class over its smallest.
 CLASS_RATIO = 1.5
 
@@ -135,17 +136,24 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     points = stored(filled.groupBy("point").agg(F.min("doc_id").alias("first_doc")), "distinct-points")
     # Copies stay out of the leaves: one document stands for each distinct set.
     shown = filled.join(points, (filled["point"] == points["point"]) & (filled["doc_id"] == points["first_doc"]), "left_semi")
-    keyed = shown.select(F.explode("leaves").alias("leaf"), "point").repartition("leaf")
-    in_leaf = Window.partitionBy("leaf")
-    members = stored(keyed.select("*", F.min("point").over(in_leaf).alias("pivot"), F.max("point").over(in_leaf).alias("other")).where("pivot != other"), "leaves")
-    links = _verified(members.where("point != pivot").select(F.col("pivot").alias("a"), F.col("point").alias("b")), docs, points, length, percent)
+    keyed = shown.select(F.explode("leaves").alias("leaf"), "point", "n_shingles")
+    # Grouped minima and a join, unlike a window, don't need a whole leaf in one task.
+    pivots = keyed.groupBy("leaf").agg(F.min(F.struct("point", "n_shingles")).alias("first"), F.max("point").alias("other")).where("first.point != other")
+    members = stored(keyed.join(pivots.select("leaf", F.col("first.point").alias("pivot"), F.col("first.n_shingles").alias("pivot_size")), "leaf"), "leaves")
+    alike = members.where((F.col("point") != F.col("pivot")) & (100 * F.least("n_shingles", "pivot_size") >= percent * F.greatest("n_shingles", "pivot_size")))
+    links = _verified(alike.select(F.col("pivot").alias("a"), F.col("point").alias("b")), docs, points, length, percent)
     joined = stored(components(links).withColumnRenamed("id", "point"), "joined")
 
-    open_members = members.select("leaf", "point").join(joined, "point", "left").withColumn("joined", F.coalesce("component_id", "point"))
-    mixed_leaves = open_members.select("*", F.min("joined").over(in_leaf).alias("lo"), F.max("joined").over(in_leaf).alias("hi")).where("lo != hi")
-    # Leaves with the same members are searched once.
-    same = mixed_leaves.groupBy("leaf").agg(F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("all"), F.count("*").alias("n")).where("n > 2").groupBy("all", "n").agg(F.min("leaf").alias("leaf"))
-    searched = mixed_leaves.join(same.select("leaf"), "leaf").join(shown.select("point", "n_shingles", "counts"), "point").select("leaf", "point", "joined", "n_shingles", "counts")
+    open_members = members.select("leaf", "point").join(joined, "point", "left").select("leaf", "point", F.coalesce("component_id", "point").alias("joined"))
+    open_members = stored(open_members, "open-leaves")
+    described_leaves = open_members.groupBy("leaf").agg(
+        F.min("joined").alias("lo"), F.max("joined").alias("hi"), F.min_by("joined", "point").alias("main"), F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("all"), F.count("*").alias("n")
+    )
+    # Leaves with the same members are searched once; those of two were compared above.
+    mixed_leaves = described_leaves.where("lo != hi and n > 2").groupBy("all", "n").agg(F.min(F.struct("leaf", "main")).alias("one")).select("one.*", F.ceil(F.col("n") / LEAF_PART).alias("parts"))
+    # A large leaf is searched in parts: what its first member's component holds is dealt out, the rest goes to every part.
+    part = F.when(F.col("joined") == F.col("main"), F.array(F.pmod(F.xxhash64("point"), "parts"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    searched = open_members.join(mixed_leaves, "leaf").withColumn("part", F.explode(part)).join(shown.select("point", "n_shingles", "counts"), "point").select("leaf", "part", "point", "joined", "n_shingles", "counts")
 
     def search(leaf: pd.DataFrame) -> pd.DataFrame:
         counts = np.frombuffer(b"".join(leaf["counts"]), "<u4").reshape(-1, GROUPS)
@@ -153,7 +161,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         ids = leaf["point"].to_numpy()
         return pd.DataFrame({"a": np.minimum(ids[p], ids[q]), "b": np.maximum(ids[p], ids[q])})
 
-    more = _verified(searched.groupBy("leaf").applyInPandas(search, "a long, b long"), docs, points, length, percent)
+    more = _verified(searched.groupBy("leaf", "part").applyInPandas(search, "a long, b long"), docs, points, length, percent)
     grouped = stored(components(links.union(more)).withColumnRenamed("id", "point"), "groups")
     at = points.join(grouped, "point", "left").select("point", F.coalesce("component_id", "point").alias("grouped"), "first_doc")
     smallest = at.groupBy("grouped").agg(F.min("first_doc").alias("component_id"))

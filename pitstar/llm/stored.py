@@ -35,29 +35,26 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """``(id, component_id)`` for every id in ``edges (a, b)``: the smallest id it reaches.
 
-    Alternates two steps until nothing changes: every id points its larger
-    neighbours at the smallest id it sees, then its smaller ones.  Each step is
-    one grouped minimum and one join, so no task holds a whole component and
-    the number of steps grows with the logarithm of its size.  Duplicate edges,
-    loops and an empty table are fine.
+    Alternates two steps until every id points at its component's smallest one:
+    every id points its larger neighbours at the smallest id it sees, then its
+    smaller ones.  Each step is one grouped minimum and one join, so no task
+    holds a whole component and the number of steps grows with the logarithm of
+    its size.  Duplicate edges, loops and an empty table are fine.
     """
     edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    while True:
+    while not _all_stars(edges):
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = stored(larger.where("a != b").distinct(), "edges")
+        large = larger.where("a != b").distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         hung = large.join(low, "a")
         small = hung.select(F.col("b").alias("a"), F.col("m").alias("b")).union(hung.select("a", F.col("m").alias("b")))
-        nxt = stored(small.where("a != b").distinct(), "edges")
-        if _same(nxt, edges):
-            return nxt.groupBy("a").agg(F.min("b").alias("component_id")).withColumnRenamed("a", "id").union(nxt.select("b", F.col("b").alias("component_id")).distinct())
-        edges = nxt
+        edges = stored(small.where("a != b").distinct(), "edges")
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(edges.select("b", "b").distinct())
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    def digest(df: DataFrame):
-        return df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
-    return digest(x) == digest(y)
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` of the distinct ``edges`` has one ``b``, which has none itself."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
