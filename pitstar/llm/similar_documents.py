@@ -10,8 +10,9 @@ cut their hash range into more blocks than linked sets can differ in, so linked
 sets agree in a whole block.  Sets with an equal block form a leaf.  A passage
 that many documents share does not fill a leaf, as the rest of its block differs.
 A leaf's sets are first compared with one of them; the tree then searches only
-pairs that are not connected yet, so a group of near copies costs one comparison
-each, and no link between groups is lost.
+pairs that are not connected yet.  Of those it first verifies the likeliest that
+would connect all, then whatever still lies between two groups.  So a group of
+near copies costs a few comparisons each, and no link between groups is lost.
 
 Equal sets count as one point.  Null texts and texts without words have an empty
 set and link with nothing.  Repeated rows are linked like copies.  An empty
@@ -74,14 +75,14 @@ def needed_overlap(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // (100 + percent))
 
 
-def tree_pairs(counts: np.ndarray, sizes: np.ndarray, joined: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that the counts don't exclude and that aren't in one component yet (``joined``)."""
+def tree_pairs(counts: np.ndarray, sizes: np.ndarray, joined: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows that the counts don't exclude and that aren't in one component yet (``joined``), and the overlap they allow."""
     order = np.lexsort((*counts.T[:4], sizes))
     counts, sizes, joined = counts[order], sizes[order], joined[order]
     cuts = np.arange(0, len(sizes), NODE)
     most, least = np.maximum.reduceat(counts, cuts), np.minimum.reduceat(sizes, cuts)
     one = [len(set(joined[c : c + NODE].tolist())) == 1 for c in cuts]
-    left, right = [], []
+    left, right, overlap = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0, int)]
     for i, a in enumerate(cuts):
         near = np.flatnonzero(np.minimum(most[i], most[i:]).sum(1, dtype=np.int64) >= needed_overlap(least[i] + least[i:], percent)) + i
         for j in near:
@@ -89,11 +90,32 @@ def tree_pairs(counts: np.ndarray, sizes: np.ndarray, joined: np.ndarray, percen
             if one[i] and one[j] and joined[a] == joined[b]:
                 continue
             x, y = counts[a : a + NODE, None], counts[None, b : b + NODE]
-            good = (np.minimum(x, y).sum(2, dtype=np.int64) >= needed_overlap(sizes[a : a + NODE, None] + sizes[None, b : b + NODE], percent)) & (joined[a : a + NODE, None] != joined[None, b : b + NODE])
+            common = np.minimum(x, y).sum(2, dtype=np.int64)
+            good = (common >= needed_overlap(sizes[a : a + NODE, None] + sizes[None, b : b + NODE], percent)) & (joined[a : a + NODE, None] != joined[None, b : b + NODE])
             p, q = np.nonzero(np.triu(good, 1) if i == j else good)
             left.append(order[a + p])
             right.append(order[b + q])
-    return np.concatenate(left or [np.empty(0, int)]), np.concatenate(right or [np.empty(0, int)])
+            overlap.append(common[p, q])
+    return np.concatenate(left), np.concatenate(right), np.concatenate(overlap)
+
+
+def connecting(p: np.ndarray, q: np.ndarray, likeness: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """Positions of the likeliest pairs that connect all components which any pair connects."""
+    above = {c: c for c in joined.tolist()}
+
+    def top(c: int) -> int:
+        while above[c] != c:
+            above[c] = c = above[above[c]]
+        return c
+
+    chosen = []
+    order = np.argsort(-likeness, kind="stable")
+    for k, a, b in zip(order.tolist(), joined[p[order]].tolist(), joined[q[order]].tolist()):
+        a, b = top(a), top(b)
+        if a != b:
+            above[a] = b
+            chosen.append(k)
+    return np.array(chosen, int)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, points: DataFrame, length: int, percent: int) -> DataFrame:
@@ -121,6 +143,30 @@ def _verified(pairs: DataFrame, docs: DataFrame, points: DataFrame, length: int,
     return stored(both.select("a", "b", "x", "y").mapInPandas(verify, "a long, b long"), "links")
 
 
+def _searched(members: DataFrame, joined: DataFrame, shown: DataFrame, percent: int, likeliest: bool) -> DataFrame:
+    """Pairs ``(a, b)`` within leaves that the counts allow and that lie in two components.
+
+    With ``likeliest`` only those that would connect all; ``more`` tells whether their leaf has others.
+    """
+    placed = members.join(joined, "point", "left").select("leaf", "point", F.coalesce("component_id", "point").alias("joined"))
+    leaves = placed.groupBy("leaf").agg(F.min("joined").alias("lo"), F.max("joined").alias("hi"), F.min_by("joined", "point").alias("main"), F.ceil(F.count("*") / LEAF_PART).alias("parts")).where("lo != hi")
+    # A large leaf is searched in parts: what its first member's component holds is dealt out, the rest goes to every part.
+    part = F.when(F.col("joined") == F.col("main"), F.array(F.pmod(F.xxhash64("point"), "parts"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    rows = placed.join(leaves, "leaf").withColumn("part", F.explode(part)).join(shown.select("point", "n_shingles", "counts"), "point")
+
+    def search(leaf: pd.DataFrame) -> pd.DataFrame:
+        counts = np.frombuffer(b"".join(leaf["counts"]), "<u4").reshape(-1, GROUPS)
+        sizes, groups, ids = (leaf[c].to_numpy() for c in ("n_shingles", "joined", "point"))
+        p, q, overlap = tree_pairs(counts, sizes, groups, percent)
+        found = len(p)
+        if likeliest:
+            chosen = connecting(p, q, overlap / (sizes[p] + sizes[q] - overlap), groups)
+            p, q = p[chosen], q[chosen]
+        return pd.DataFrame({"leaf": leaf["leaf"].iloc[0], "a": np.minimum(ids[p], ids[q]), "b": np.maximum(ids[p], ids[q]), "more": len(p) < found})
+
+    return rows.select("leaf", "part", "point", "joined", "n_shingles", "counts").groupBy("leaf", "part").applyInPandas(search, "leaf long, a long, b long, more boolean")
+
+
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links."""
 
@@ -138,31 +184,21 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     shown = filled.join(points, (filled["point"] == points["point"]) & (filled["doc_id"] == points["first_doc"]), "left_semi")
     keyed = shown.select(F.explode("leaves").alias("leaf"), "point", "n_shingles")
     # Grouped minima and a join, unlike a window, don't need a whole leaf in one task.
-    pivots = keyed.groupBy("leaf").agg(F.min(F.struct("point", "n_shingles")).alias("first"), F.max("point").alias("other")).where("first.point != other")
-    members = stored(keyed.join(pivots.select("leaf", F.col("first.point").alias("pivot"), F.col("first.n_shingles").alias("pivot_size")), "leaf"), "leaves")
+    pivots = keyed.groupBy("leaf").agg(F.min("point").alias("pivot"), F.min_by("n_shingles", "point").alias("pivot_size"), F.max("point").alias("other")).where("pivot != other")
+    members = stored(keyed.join(pivots.drop("other"), "leaf"), "leaves")
     alike = members.where((F.col("point") != F.col("pivot")) & (100 * F.least("n_shingles", "pivot_size") >= percent * F.greatest("n_shingles", "pivot_size")))
     links = _verified(alike.select(F.col("pivot").alias("a"), F.col("point").alias("b")), docs, points, length, percent)
     joined = stored(components(links).withColumnRenamed("id", "point"), "joined")
 
-    open_members = members.select("leaf", "point").join(joined, "point", "left").select("leaf", "point", F.coalesce("component_id", "point").alias("joined"))
-    open_members = stored(open_members, "open-leaves")
-    described_leaves = open_members.groupBy("leaf").agg(
-        F.min("joined").alias("lo"), F.max("joined").alias("hi"), F.min_by("joined", "point").alias("main"), F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("all"), F.count("*").alias("n")
-    )
     # Leaves with the same members are searched once; those of two were compared above.
-    mixed_leaves = described_leaves.where("lo != hi and n > 2").groupBy("all", "n").agg(F.min(F.struct("leaf", "main")).alias("one")).select("one.*", F.ceil(F.col("n") / LEAF_PART).alias("parts"))
-    # A large leaf is searched in parts: what its first member's component holds is dealt out, the rest goes to every part.
-    part = F.when(F.col("joined") == F.col("main"), F.array(F.pmod(F.xxhash64("point"), "parts"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    searched = open_members.join(mixed_leaves, "leaf").withColumn("part", F.explode(part)).join(shown.select("point", "n_shingles", "counts"), "point").select("leaf", "part", "point", "joined", "n_shingles", "counts")
-
-    def search(leaf: pd.DataFrame) -> pd.DataFrame:
-        counts = np.frombuffer(b"".join(leaf["counts"]), "<u4").reshape(-1, GROUPS)
-        p, q = tree_pairs(counts, leaf["n_shingles"].to_numpy(), leaf["joined"].to_numpy(), percent)
-        ids = leaf["point"].to_numpy()
-        return pd.DataFrame({"a": np.minimum(ids[p], ids[q]), "b": np.maximum(ids[p], ids[q])})
-
-    more = _verified(searched.groupBy("leaf", "part").applyInPandas(search, "a long, b long"), docs, points, length, percent)
-    grouped = stored(components(links.union(more)).withColumnRenamed("id", "point"), "groups")
+    alike_leaves = members.groupBy("leaf").agg(F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("all"), F.count("*").alias("n")).where("n > 2")
+    members = stored(members.join(alike_leaves.groupBy("all", "n").agg(F.min("leaf").alias("leaf")), "leaf").select("leaf", "point"), "searched-leaves")
+    likely = stored(_searched(members, joined, shown, percent, True), "likely")
+    links = links.union(_verified(likely.select("a", "b"), docs, points, length, percent))
+    joined = stored(components(links).withColumnRenamed("id", "point"), "joined")
+    members = members.join(likely.where("more").select("leaf").distinct(), "leaf", "left_semi")
+    rest = _verified(_searched(members, joined, shown, percent, False).select("a", "b"), docs, points, length, percent)
+    grouped = stored(components(links.union(rest)).withColumnRenamed("id", "point"), "groups")
     at = points.join(grouped, "point", "left").select("point", F.coalesce("component_id", "point").alias("grouped"), "first_doc")
     smallest = at.groupBy("grouped").agg(F.min("first_doc").alias("component_id"))
     named = at.join(smallest, "grouped").select("point", "component_id")
