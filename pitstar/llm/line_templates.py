@@ -3,10 +3,12 @@
 Lines are parsed by a tree of fixed depth: the number of words, then the first
 ``LEADING`` words; words with a digit are fields from the start.  Within a leaf,
 lines that are equal but for one further word share a template in which that
-word is a field.  A template found in ``MIN_DOCUMENTS`` documents or more is
-boilerplate: the document with the smallest id keeps its lines, all others lose
-them.  Lines of fewer than ``MIN_WORDS`` words are left alone, and lines of more
-than ``FIELD_WORDS`` are only compared whole.
+word is a field.  A template found in enough documents is boilerplate: the
+document with the smallest id keeps its lines, all others lose them.  Short lines
+recur by chance, so ``MIN_DOCUMENTS`` must hold them; the longer a line, the fewer
+are needed, down to two.  Lines of fewer than ``MIN_WORDS`` words have no fields,
+digits included, and are compared whole, as are lines of more than
+``FIELD_WORDS``.  Blank lines stay.
 
 A document that had text and loses all of it is dropped; null and empty texts
 stay as they are.  Repeated rows are treated alike.  All columns of ``docs`` are
@@ -22,6 +24,8 @@ from pitstar.llm.stored import broadcast_if_small, stored
 
 LEADING = 3
 MIN_DOCUMENTS = 10
+#: So many words more make up for one document less.
+WORDS_PER_DOCUMENT = 6
 MIN_WORDS = 4
 FIELD_WORDS = 64
 
@@ -30,26 +34,32 @@ def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``version`` of its text, ``line_no`` (from 0), ``words`` with fields as ``*``, ``leaf`` and ``line``."""
     lines = docs.where("text is not null").select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_version"), F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
     words = F.split(F.trim(F.regexp_replace("_line", r"[^\s]*[0-9][^\s]*", "*")), r"[ \t\r]+")
-    lines = lines.select("_doc", "_version", "line_no", words.alias("words"))
+    lines = lines.where(F.col("_line").rlike(r"\S")).select("_doc", "_version", "line_no", "_line", words.alias("words"))
+    lines = lines.withColumn("words", F.when(F.size("words") < MIN_WORDS, F.split(F.trim("_line"), r"[ \t\r]+")).otherwise(F.col("words"))).drop("_line")
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING))
-    return lines.select("*", leaf.alias("leaf"), F.xxhash64("words").alias("line")).where(F.size("words") >= MIN_WORDS)
+    return lines.select("*", F.size("words").alias("size"), leaf.alias("leaf"), F.xxhash64("words").alias("line"))
+
+
+def _needed() -> Column:
+    """Documents that make a line of ``size`` words boilerplate."""
+    return F.greatest(F.lit(2), MIN_DOCUMENTS - F.floor(F.col("size") / WORDS_PER_DOCUMENT))
 
 
 def _fields(words: Column) -> Column:
     """One hash per word after the leading ones: the line with that word as a field."""
-    places = F.when((F.size(words) > LEADING) & (F.size(words) <= FIELD_WORDS), F.sequence(F.lit(LEADING + 1), F.size(words)))
+    places = F.when((F.size(words) >= MIN_WORDS) & (F.size(words) <= FIELD_WORDS), F.sequence(F.lit(LEADING + 1), F.size(words)))
     return F.transform(places, lambda i: F.xxhash64(i, F.transform(words, lambda w, k: F.when(k == i - 1, "*").otherwise(w))))
 
 
 def boilerplate(docs: DataFrame) -> DataFrame:
     """``line`` hashes of recurring templates and ``first_doc``, the document that keeps them."""
     lines = _lines(docs)
-    seen = stored(lines.groupBy("leaf", "line", "_doc").agg(F.lit(1)).groupBy("leaf", "line").agg(F.count("*").alias("n"), F.min("_doc").alias("first_doc")), "lines")
+    seen = stored(lines.groupBy("leaf", "size", "line", "_doc").agg(F.lit(1)).groupBy("leaf", "size", "line").agg(F.count("*").alias("n"), F.min("_doc").alias("first_doc")), "lines")
     # A template lies within one leaf, so leaves of too few documents hold none.
-    leaves = stored(seen.groupBy("leaf").agg(F.sum("n").alias("in_leaf")).where(F.col("in_leaf") >= MIN_DOCUMENTS).select("leaf"), "leaves")
+    leaves = stored(seen.groupBy("leaf", "size").agg(F.sum("n").alias("in_leaf")).where(F.col("in_leaf") >= _needed()).select("leaf"), "leaves")
     worded = lines.select("leaf", "line", "words").join(broadcast_if_small(leaves), "leaf").groupBy("line").agg(F.first("words").alias("words"))
-    varied = stored(seen.join(worded, "line").select("line", "n", "first_doc", F.explode(F.concat(F.array("line"), F.coalesce(_fields(F.col("words")), F.array().cast("array<long>")))).alias("template")), "templates")
-    common = varied.groupBy("template").agg(F.sum("n").alias("documents"), F.min("first_doc").alias("kept_by")).where(F.col("documents") >= MIN_DOCUMENTS)
+    varied = stored(seen.join(worded, "line").select("line", "size", "n", "first_doc", F.explode(F.concat(F.array("line"), F.coalesce(_fields(F.col("words")), F.array().cast("array<long>")))).alias("template")), "templates")
+    common = varied.groupBy("template", "size").agg(F.sum("n").alias("documents"), F.min("first_doc").alias("kept_by")).where(F.col("documents") >= _needed())
     return varied.select("line", "template").join(common, "template").groupBy("line").agg(F.min("kept_by").alias("first_doc"))
 
 

@@ -52,11 +52,21 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     rows += [(k, f"short line\nit was the user {letters[k - 16] * 3} who left") for k in range(16, 30)]
     got = {r.doc_id: r.text for r in line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     was = dict(rows)
-    assert got[0] == was[0] and got[16] == was[16] and 12 not in got
-    assert all(got[k] == was[k].split("\n")[0] for k in [*range(1, 12), *range(17, 30)])
+    assert got[0] == was[0] and got[16] == was[16].split("\n")[1] and 12 not in got
+    assert all(got[k] == was[k].split("\n")[0] for k in range(1, 12)) and not set(range(17, 30)) & set(got)
     assert (got[13], got[14], got[15]) == (None, "", "short line\nshort line")
 
 
+def test_long_lines_need_fewer_documents_than_short_ones(spark):
+    passage = " ".join(f"w{'abcdefgh'[k % 8]}{'xyz' * (k // 8)}" for k in range(60))
+    rows = [(k, f"own{'abcdefghijkl'[k]}\n\nall rights\n{k}") for k in range(12)]
+    rows += [(20, f"first\n{passage}"), (21, f"second\n{passage}"), (22, "a line of six words here"), (23, "a line of six words here")]
+    got = {r.doc_id: r.text for r in line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    was = dict(rows)
+    assert all(got[k] == was[k] for k in (0, 20, 22, 23)) and got[21] == "second"
+    assert all(got[k] == was[k].replace("all rights\n", "") for k in range(1, 12))
+
+
 def test_boilerplate_keeps_columns_and_odd_rows(corpus, texts):
     left = line_templates.drop_boilerplate(corpus)
     assert left.columns == corpus.columns
