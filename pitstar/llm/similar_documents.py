@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitstar.llm.shingles import mixed, shingle_set
@@ -33,7 +33,7 @@ from pitstar.llm.stored import broadcast_if_small, components, stored
 
 GROUPS = 256
 NODE = 64
-#: Members of a leaf that one task searches at about most, besides those outside its largest known component.
+#: Members of a leaf in each of the two parts that one task searches, at about most.
 LEAF_PART = 4096
 #: Largest set of a size class over its smallest.
 CLASS_RATIO = 1.5
@@ -65,7 +65,8 @@ def leaf_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
         salt = np.uint64(k << 40)
         keys.append(mixed(np.add.reduceat(mixed(shingles), starts) + mixed(block[starts] + salt)))
-        if blocks - len(starts) >= blocks - differing:
+        # Only if every filled block may differ; a partner differs in less than the set's own size allows.
+        if len(starts) <= min(differing, n * (100 - percent) // percent):
             keys.append(mixed(np.array([salt + np.uint64(1 << 39)], np.uint64)))  # equal blocks may all be empty ones
     return np.concatenate(keys)
 
@@ -143,16 +144,26 @@ def _verified(pairs: DataFrame, docs: DataFrame, points: DataFrame, length: int,
     return stored(both.select("a", "b", "x", "y").mapInPandas(verify, "a long, b long"), "links")
 
 
+def _tasks() -> Column:
+    """Numbers of the tasks that a leaf's member goes to, by the counts of parts ``mains`` and ``others``; any two members meet unless both are in ``main``."""
+    zero, mains, others = F.lit(0).cast("long"), F.col("mains"), F.col("others")
+    own = F.pmod(F.xxhash64("point"), F.when(F.col("joined") == F.col("main"), mains).otherwise(others))
+    with_main = F.transform(F.sequence(zero, mains - 1), lambda m: m * others + own)
+    among_others = F.transform(F.filter(F.sequence(zero, others - 1), lambda k: k != own), lambda k: (mains + F.least(k, own)) * others + F.greatest(k, own))
+    return F.when(F.col("joined") == F.col("main"), F.transform(F.sequence(zero, others - 1), lambda k: own * others + k)).otherwise(F.concat(with_main, among_others))
+
+
 def _searched(members: DataFrame, joined: DataFrame, shown: DataFrame, percent: int, likeliest: bool) -> DataFrame:
     """Pairs ``(a, b)`` within leaves that the counts allow and that lie in two components.
 
     With ``likeliest`` only those that would connect all; ``more`` tells whether their leaf has others.
     """
     placed = members.join(joined, "point", "left").select("leaf", "point", F.coalesce("component_id", "point").alias("joined"))
-    leaves = placed.groupBy("leaf").agg(F.min("joined").alias("lo"), F.max("joined").alias("hi"), F.min_by("joined", "point").alias("main"), F.ceil(F.count("*") / LEAF_PART).alias("parts")).where("lo != hi")
-    # A large leaf is searched in parts: what its first member's component holds is dealt out, the rest goes to every part.
-    part = F.when(F.col("joined") == F.col("main"), F.array(F.pmod(F.xxhash64("point"), "parts"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    rows = placed.join(leaves, "leaf").withColumn("part", F.explode(part)).join(shown.select("point", "n_shingles", "counts"), "point")
+    known = placed.groupBy("leaf", "joined").agg(F.count("*").alias("n"))
+    leaves = known.groupBy("leaf").agg(F.max(F.struct("n", "joined")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    leaves = leaves.select("leaf", F.col("main.joined").alias("main"), F.ceil(F.col("main.n") / LEAF_PART).alias("mains"), F.ceil((F.col("n") - F.col("main.n")) / LEAF_PART).alias("others"))
+    # A large leaf is searched by pairs of parts: each part of its largest component with each part of the rest, and those of the rest with each other.
+    rows = placed.join(leaves, "leaf").withColumn("part", F.explode(_tasks())).join(shown.select("point", "n_shingles", "counts"), "point")
 
     def search(leaf: pd.DataFrame) -> pd.DataFrame:
         counts = np.frombuffer(b"".join(leaf["counts"]), "<u4").reshape(-1, GROUPS)

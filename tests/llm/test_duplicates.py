@@ -1,6 +1,7 @@
 import brute
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pitstar.llm import line_templates, repeated_spans, similar_documents, similar_vectors
 
@@ -23,6 +24,27 @@ def test_sets_above_the_threshold_share_a_leaf_and_pass_the_bound():
                 assert np.intersect1d(similar_documents.leaf_keys(x, 85), similar_documents.leaf_keys(y, 85)).size
 
 
+def test_unlike_short_texts_share_no_leaf():
+    draw = np.random.default_rng(4)
+    for size in (1, 2, 3):
+        keys = [similar_documents.leaf_keys(np.unique(draw.integers(0, 1 << 63, size, np.uint64)), 80) for _ in range(50)]
+        assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+
+
+def test_members_of_a_large_leaf_meet_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "LEAF_PART", 20)
+    # Points below 100 are one component, the others are on their own.
+    members = spark.range(200).selectExpr("1L leaf", "id point")
+    joined = members.where("point < 100").selectExpr("point", "0L component_id")
+    ones = np.eye(1, similar_documents.GROUPS, dtype="<u4").tobytes()
+    shown = members.select("point", F.lit(1).cast("long").alias("n_shingles"), F.lit(ones).alias("counts"))
+    got = {(r.a, r.b) for r in similar_documents._searched(members, joined, shown, 80, False).collect()}
+    assert got == {(a, b) for b in range(100, 200) for a in range(b)}
+    placed = members.selectExpr("point", "if(point < 100, 0L, point) joined", "0L main", "5L mains", "5L others")
+    tasks = placed.select(F.explode(similar_documents._tasks()).alias("part")).groupBy("part").count().collect()
+    assert max(r["count"] for r in tasks) < 100
+
+
 def test_near_copies_that_only_link_in_a_chain_are_one_group(spark):
     words = [f"w{k}" for k in range(200)]
     rows = [(k, " ".join(words[4 * k : 4 * k + 120])) for k in range(20)]
