@@ -44,6 +44,11 @@ def test_notices_are_found_and_named(spark, labelled):
     rows = [(1, "Some words.\nReleased under the MIT License."), (2, "All rights reserved."), (3, None), (4, ""), (5, "The and attion to thanedble the, anea."), (6, "Licensed under the Apache License, Version 2.0.\n\nend")]
     got = {(r.doc_id, r.paragraph): r.family for r in licences.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), model, needed).collect()}
     assert got == {(1, 1): "mit", (2, 0): "all-rights-reserved", (6, 0): "apache-2.0"}
+    # Long lines without breaks, with a notice made up for the test at the end or in the middle.
+    prose = " ".join(r.text.replace("\n", " ") for r in labelled.where("lang = 'en' and length(text) > 500 and not text rlike '(?i)licen|rights|copyright'").orderBy("doc_id").limit(20).collect()).split()[:1000]
+    assert len(prose) == 1000
+    long = [(1, " ".join([*prose, "Released under the MIT License."])), (2, " ".join([*prose[:500], "Licensed under the Apache License, Version 2.0.", *prose[500:]])), (3, " ".join(prose))]
+    assert {(r.doc_id, r.family) for r in licences.find_notices(spark.createDataFrame(long, "doc_id long, text string"), model, needed).collect()} == {(1, "mit"), (2, "apache-2.0")}
     found = {r.doc_id for r in licences.find_notices(labelled, model, needed).collect()}
     assert found == {r.doc_id for r in labelled.where("text rlike '(?i)licensed under|MIT License|rights reserved'").collect()}
 
