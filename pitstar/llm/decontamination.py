@@ -1,13 +1,17 @@
 """Finds benchmark questions in documents, also where their numbers, names or units were changed.
 
 Texts are reduced to templates: every number, every unit after a number and
-every capitalised word inside a sentence becomes a typed slot.  Windows of
-``WINDOW`` template words are hash-joined.  A document is reported for an item if
-windows at one alignment cover at least ``COVERAGE`` of the item and the slots are
-consistent there: each original value always became the same value.
+every run of up to four capitalised words becomes a typed slot, whatever stands
+before it.  Items are also tried with the first word of each sentence in lower
+case.  Windows of ``WINDOW`` template words are hash-joined.  A document is
+reported for an item if windows at nearby alignments, which added or missing words
+shift, together cover at least ``COVERAGE`` of the item and the slots in them are
+consistent: each original value always became the same value.
 
 Null and empty texts and items match nothing.  An item shorter than a window is
-one window of its own length, if it has at least ``SHORTEST`` words.  Repeated
+one window of its own length, if it has at least ``SHORTEST`` words and three
+template words; the words that open its sentences must stay, unless they are names
+elsewhere in it.  Repeated
 rows are reported once per pair of ids.  Empty tables give an empty result.
 Only ``doc_id``, ``item_id`` and ``text`` are read.
 """
@@ -29,18 +33,23 @@ COVERAGE = 0.5
 UNITS = "mm|cm|km|m|mg|kg|g|ml|l|s|min|h|kmh|mph|miles?|met(?:er|re)s?|inch(?:es)?|feet|foot|(?:kilo)?grams?|pounds?|lb|oz|lit(?:er|re)s?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|percent|dollars?|euros?|cents?"
 
 
+_NAME = r"\p{Lu}\p{L}+"
+#: A run of up to four capitalised words (its first and last are groups) or a number; longer runs are headings or shouted text.
+_SLOTS = rf"(?=\p{{Lu}})(?<!\p{{L}})(?<!\p{{Lu}}\p{{L}}{{1,30}}\s)({_NAME})(?:(?:\s{_NAME}){{0,2}}\s({_NAME}))?(?!\p{{L}}|\s{_NAME})|(\p{{N}}+(?:[.,:/]\p{{N}}+)*)"
+
+
 def with_words(df: DataFrame) -> DataFrame:
-    """``df`` with ``words``, the lower-case words of ``text`` between ASCII blanks and punctuation; numbers, units and names start with control character 1, 2 or 3."""
-    marked = df.withColumn("_marked", F.regexp_replace("text", r"(?<=[\p{Ll},;:] )\p{Lu}\p{L}+|\p{N}+(?:[.,:/]\p{N}+)*", " \x03$0 "))
+    """``df`` with ``words``, the lower-case words of ``text`` between ASCII blanks and punctuation; numbers, units and names start with control character 1, 2 or 3, and 1 ends the first word of a name."""
+    marked = df.withColumn("_marked", F.regexp_replace("text", _SLOTS, " \x03$1\x01$2$3 "))
     # Most texts hold no number and skip the patterns for them.
     numbers = F.col("_marked")
     for pattern, put in (
         (r"(?<=\p{N})[.,:/](?=\p{N})", ""),
-        (r"\x03(?=\p{N})", "\x01"),
+        (r"\x03\x01(?=\p{N})", "\x01"),
         (rf"(\x01\p{{N}}+ +)({UNITS})(?!\p{{L}})", "$1\x02$2"),
     ):
         numbers = F.regexp_replace(numbers, pattern, put)
-    marked = marked.withColumn("_marked", F.when(F.col("_marked").rlike(r"\x03\p{N}"), numbers).otherwise(F.col("_marked")))
+    marked = marked.withColumn("_marked", F.when(F.col("_marked").rlike(r"\x03\x01\p{N}"), numbers).otherwise(F.col("_marked")))
     return marked.withColumn("words", F.split(F.lower("_marked"), r"[\x04-/:-@\[-`{-\x7f]+")).drop("_marked")
 
 
@@ -55,29 +64,59 @@ def _windows(worded: DataFrame, key: str, length: int) -> DataFrame:
     return hashed.select(key, F.posexplode(F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, length)))).alias("at", "window"))
 
 
+def _value(word: Column) -> Column:
+    """What a slot holds; of a name, the last word."""
+    return F.when(word >= "\x03", F.element_at(F.filter(F.split(word, "[\x01\x03]"), lambda w: w != ""), -1)).otherwise(word)
+
+
+def _worded_items(items: DataFrame) -> DataFrame:
+    """``item`` (a key), ``item_id``, ``item_words`` and ``names``, the names inside sentences; two rows where the first words of sentences can be names."""
+    texts = items.where("item_id is not null").select("item_id", F.trim("text").alias("text")).distinct()
+    opened = F.transform(F.split("text", r"(?<=[.?!:]\s)"), lambda s: F.concat(F.lower(F.substring(s, 1, 1)), s.substr(F.lit(2), F.length(s))))
+    plain = with_words(texts.withColumn("as_is", F.col("text")).withColumn("text", F.array_join(opened, ""))).withColumnRenamed("words", "plain")
+    both = with_words(plain.withColumn("text", F.concat(F.upper(F.substring("as_is", 1, 1)), F.expr("substring(as_is, 2)"))))
+    names = F.transform(F.filter("plain", lambda w: (w >= "\x03") & (w < "\x04")), _value)
+    long_enough = F.size(F.filter(F.split("as_is", r"[\x00-/:-@\[-`{-\x7f]+"), lambda w: w != "")) >= SHORTEST
+    rows = both.where(long_enough).select("item_id", names.alias("names"), F.explode(F.array("words", "plain")).alias("words"))
+    rows = rows.select("item_id", "names", F.filter("words", lambda w: w != "").alias("item_words")).where(F.size("item_words") >= 3).distinct()
+    return rows.withColumn("item", F.xxhash64("item_id", "item_words"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``at`` (word of the document where the item starts), ``coverage`` and ``changed_slots``."""
-    items = stored(
-        with_words(items.where("item_id is not null").select("item_id", F.trim("text").alias("text")).distinct()).select("item_id", F.filter("words", lambda w: w != "").alias("words")).where(F.size("words") >= SHORTEST),
-        "items",
-    )
-    windowed = items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+    items = stored(_worded_items(items), "items")
+    windowed = items.select("item", F.col("item_words").alias("words"), F.least(F.size("item_words"), F.lit(WINDOW)).alias("length"))
     found = []
-    # At most WINDOW - SHORTEST + 1 lengths, and only one unless some items are very short.
+    # At most WINDOW - 2 lengths, and only one unless some items are very short.
     for (length,) in windowed.select("length").distinct().collect():
-        wanted = stored(_windows(windowed.where(F.col("length") == length), "item_id", length).withColumnRenamed("at", "item_at"), "item-windows")
-        found.append(_windows(with_words(docs.select("doc_id", "text")), "doc_id", length).join(broadcast_if_small(wanted), "window").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at"), "item_at"))
+        wanted = stored(_windows(windowed.where(F.col("length") == length), "item", length).withColumnRenamed("at", "item_at"), "item-windows")
+        found.append(_windows(with_words(docs.select("doc_id", "text")), "doc_id", length).join(broadcast_if_small(wanted), "window").select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("at"), "item_at"))
     if not found:
-        found = [items.selectExpr("cast(null as long) doc_id", "item_id", "0 at", "0 item_at").limit(0)]
-    matched = reduce(DataFrame.union, found).groupBy("doc_id", "item_id", "at").agg(F.countDistinct("item_at").alias("n"))
-    share = F.col("n") / F.greatest(F.size("words") - (WINDOW - 1), F.lit(1))
-    aligned = stored(matched.join(items, "item_id").withColumn("coverage", share).where(F.col("coverage") >= COVERAGE).withColumnRenamed("words", "item_words").drop("n"), "aligned")
+        found = [items.selectExpr("cast(null as long) doc_id", "item", "0 at", "0 item_at").limit(0)]
+    shifts = reduce(DataFrame.union, found).groupBy("doc_id", "item", "at").agg(F.collect_set("item_at").alias("places"))
+    # Any two alignments less than ``spread`` apart share one of two stretches.
+    spread = F.greatest(F.lit(4), F.floor(F.size("item_words") / 4))
+    stretch = F.floor(F.col("at") / spread)
+    near = shifts.join(items.select("item", "item_words"), "item").withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+    near = near.groupBy("doc_id", "item", "stretch").agg(F.sort_array(F.collect_list(F.struct(F.size("places").alias("n"), "at", "places")), False).alias("shifts"))
+    # Each window of the item counts once, at the alignment with the most windows.
+    hits = F.aggregate("shifts", F.array().cast("array<struct<place:int,at:int>>"), lambda done, s: F.concat(done, F.transform(F.array_except(s["places"], F.transform(done, lambda h: h["place"])), lambda k: F.struct(k.alias("place"), s["at"].alias("at")))))
+    share = F.size("hits") / F.greatest(F.size("item_words") - (WINDOW - 1), F.lit(1))
+    aligned = near.select("doc_id", "item", F.col("shifts")[0]["at"].alias("at"), hits.alias("hits")).join(items, "item").withColumn("coverage", share)
+    aligned = stored(aligned.where(F.col("coverage") >= COVERAGE), "aligned")
 
     here = with_words(docs.select("doc_id", "text").join(broadcast_if_small(aligned), "doc_id"))
-    part = F.slice("words", F.greatest(F.col("at"), F.lit(0)) + 1, F.size("item_words"))
-    own = F.slice("item_words", F.greatest(-F.col("at"), F.lit(0)) + 1, F.size("item_words"))
-    pairs = F.filter(F.arrays_zip(own.alias("was"), part.alias("now")), lambda p: (p["was"] < "\x04") & (F.substring(p["was"], 1, 1) == F.substring(p["now"], 1, 1)))
-    slots = here.select("doc_id", "item_id", "at", "coverage", F.array_distinct(pairs).alias("slots"))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.was")))
-    changed = F.size(F.filter("slots", lambda p: p["was"] != p["now"]))
+    length = F.least(F.size("item_words"), F.lit(WINDOW))
+    pairs = F.flatten(F.transform("hits", lambda h: F.zip_with(F.slice("item_words", h["place"] + 1, length), F.slice("words", h["place"] + h["at"] + 1, length), lambda a, b: F.struct(a.alias("was"), b.alias("now")))))
+    pairs = F.array_distinct(F.filter(pairs, lambda p: (p["was"] < "\x04") & (F.substring(p["was"], 1, 1) == F.substring(p["now"], 1, 1))))
+    slots = here.select("doc_id", "item_id", "at", "coverage", "names", (F.size("item_words") <= WINDOW).alias("short"), pairs.alias("pairs"))
+
+    def opens(p: Column) -> Column:
+        return (p["was"] >= "\x03") & ~F.array_contains("names", _value(p["was"]))
+
+    kept = F.forall("pairs", lambda p: ~opens(p) | F.array_contains(F.split(p["now"], "[\x01\x03]"), F.split(p["was"], "[\x01\x03]")[1]))
+    slots = slots.where(~F.col("short") | kept)
+    values = F.array_distinct(F.transform(F.filter("pairs", lambda p: ~opens(p)), lambda p: F.struct(_value(p["was"]).alias("was"), _value(p["now"]).alias("now"))))
+    consistent = F.size(values) == F.size(F.array_distinct(F.transform(values, lambda p: p["was"])))
+    changed = F.size(F.array_distinct(F.filter(F.transform("pairs", lambda p: F.struct(_value(p["was"]).alias("was"), _value(p["now"]).alias("now"))), lambda p: p["was"] != p["now"])))
     return slots.where(consistent).groupBy("doc_id", "item_id").agg(F.min("at").alias("at"), F.max("coverage").alias("coverage"), F.min(changed).alias("changed_slots"))

@@ -63,6 +63,24 @@ def test_leaks_with_changed_values(spark):
     assert decontamination.find_leaks(docs.limit(0), items).count() == decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_with_shifted_words_and_names_anywhere(spark):
+    # Questions made up for the test.
+    trip = "On the first day of the trip a young writer left the old town of Paris by train and reached the coast before noon, where two friends from school were waiting with a small boat and some fresh bread for lunch."
+    apples = "Anna has 5 apples. Anna gives 2 apples to Ben. How many apples does Anna have?"
+    items = [(1, trip), (2, "What is the capital of France?"), (3, apples)]
+    docs = [
+        (1, trip.replace("Paris", "New York")),
+        (2, trip.replace("Paris by", "Paris very early by")),
+        (3, "Q: What is the capital of France?"),
+        (4, "London is the capital of England."),
+        (5, apples.replace("Anna", "Mary")),
+        (6, apples.replace("Anna has", "Mary has")),
+        (7, "then, what is the capital of France"),
+    ]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1), (2, 1), (3, 2), (5, 3), (7, 2)}
+
+
 def test_planted_items_are_found(spark, labelled, data_root):
     items = spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet")
     texts = {r.item_id: r.text for r in items.collect()}
