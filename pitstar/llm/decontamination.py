@@ -105,7 +105,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     aligned = near.select("doc_id", "item", F.col("shifts")[0]["at"].alias("at"), hits.alias("hits")).join(items, "item").withColumn("coverage", share)
     aligned = stored(aligned.where(F.col("coverage") >= COVERAGE), "aligned")
 
-    here = with_words(docs.select("doc_id", "text").join(broadcast_if_small(aligned), "doc_id"))
+    # Stored, as the words would else be split anew for every window.
+    here = stored(with_words(docs.select("doc_id", "text").join(broadcast_if_small(aligned), "doc_id")).drop("text"), "aligned-words")
     length = F.least(F.size("item_words"), F.lit(WINDOW))
     pairs = F.flatten(F.transform("hits", lambda h: F.zip_with(F.slice("item_words", h["place"] + 1, length), F.slice("words", h["place"] + h["at"] + 1, length), lambda a, b: F.struct(a.alias("was"), b.alias("now")))))
     pairs = F.array_distinct(F.filter(pairs, lambda p: (p["was"] < "\x04") & (F.substring(p["was"], 1, 1) == F.substring(p["now"], 1, 1))))
