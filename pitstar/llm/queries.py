@@ -13,11 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitstar.llm import decontamination, language, licences, line_templates, packing, repeated_spans, severity, similar_documents, similar_vectors, token_files
+from pitstar.llm import collocations, decontamination, language, licences, line_templates, packing, repeated_bytes, repeated_spans, severity, similar_documents, similar_vectors, token_files, token_links
+from pitstar.llm.stored import stored
 from pitstar.sources.sinks import fresh_location
 
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 2
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 0
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -87,3 +89,23 @@ def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of vectors with a cosine of 0.9 or more."""
     linked = similar_vectors.linked_vectors(_table(spark, folder, "embeddings"), 0.9)
     return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without stretches of 200 bytes that occur twice."""
+    left = repeated_bytes.drop_repeated_bytes(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return collocations.best_collocations(_table(spark, folder, "documents"), 2000)
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are."""
+    aligned = token_links.aligned_tokens(_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned-tokens")
+    rated = token_links.rated_links(aligned, stored(token_links.link_counts(aligned), "link-counts"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

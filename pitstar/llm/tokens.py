@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 KNOWN_PARTS = 1_500_000
 
 #: Blanks between words other than one space or one line break; and the character that marks parts.
-_ODD_BLANKS = ["\0", "  ", " \n", "\n ", "\n\n", *(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n")]
+ODD_BLANKS = ["\0", "  ", " \n", "\n ", "\n\n", *(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n")]
 _BEFORE_WORD = re.compile(r"(?= \S)")
 _SENTENCE_MARKS = ".,;:!?"
 
@@ -70,7 +70,7 @@ class CachingEncoder(dict):
         """Ids of a whole text; none for a null or empty one."""
         if not text:
             return np.empty(0, self.width)
-        if text[0].isspace() or text[-1].isspace() or any(map(text.__contains__, _ODD_BLANKS)):
+        if text[0].isspace() or text[-1].isspace() or any(map(text.__contains__, ODD_BLANKS)):
             parts = _BEFORE_WORD.split(text)
         else:
             parts = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
