@@ -55,6 +55,16 @@ def until_load(df: DataFrame, last_time) -> DataFrame:
     return df.where(load_timestamp(LOAD_ID) <= ntz_literal(last_time))
 
 
+def loads_between(landing: dict[str, DataFrame], start, end) -> dict[str, DataFrame]:
+    """Landing rows of the loads in ``[start, end]``.
+
+    The load ids themselves are listed (one value per load), so the filter
+    reaches the scan and other loads are skipped there.
+    """
+    ids = [r[LOAD_ID] for r in load_times(landing).where(F.col(RECORD_LOADED_AT).between(ntz_literal(start), ntz_literal(end))).collect()]
+    return {name: df.where(F.col(LOAD_ID).isin(ids)) for name, df in landing.items()}
+
+
 def latest_load(df: DataFrame) -> DataFrame:
     """Rows of the table's latest load (largest load id read as a number)."""
     t = load_timestamp(LOAD_ID)
