@@ -15,8 +15,12 @@ from pitstar.plans.shop import shop_spec
 from pitstar.plans.warehouse import union_all
 from pitstar.sources.landing import read_landing, read_table
 from pitstar.sources.sinks import fresh_location
+from pitstar.sources.tables import StoredTables
 from pitstar.spec import LOAD_ID, RECORD_HASH, RECORD_LOADED_AT
 from pitstar.streaming.jobs import (
+    ARRIVED_LATE,
+    HISTORY,
+    VERSION_COLUMNS,
     capture_stream,
     history_stream,
     landing_stream,
@@ -51,20 +55,33 @@ def stream_capture(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select("resource", "business_key", F.col(RECORD_HASH).alias("record_hash"), F.col(RECORD_LOADED_AT).alias("loaded_at"), F.col(LOAD_ID).alias("load_id"))
 
 
+def streamed_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history that a stream keeps under ``root``."""
+    return StoredTables(spark, root).read(HISTORY).select(
+        "resource", "business_key", F.col(RECORD_HASH).alias("record_hash"), F.col(RECORD_LOADED_AT).alias("loaded_at"),
+        F.col("_record__updated_at").alias("updated_at"), F.col("_record__valid_from").alias("valid_from"),
+        F.col("_record__valid_to").alias("valid_to"), F.col("_record__version").alias("version"), F.col("_record__is_current").alias("is_current"),
+        F.col(ARRIVED_LATE).alias("arrived_late"),
+    )
+
+
 def stream_history(spark: SparkSession, folder: str) -> DataFrame:
     """History kept current by a stream over the raw store."""
     raw_root = fresh_location(spark, "stream-raw")
     run_capture_stream(spark, folder, raw_root)
     schema = spark.read.parquet(raw_root).schema
-    raw_stream = spark.readStream.schema(schema).parquet(raw_root)
-    hist_root = fresh_location(spark, "stream-history")
-    history_stream(raw_stream, raw_root, hist_root, fresh_location(spark, "history-checkpoint")).awaitTermination()
-    h = latest_table(spark, hist_root)
-    return h.select(
-        "resource", "business_key", F.col(RECORD_HASH).alias("record_hash"), F.col(RECORD_LOADED_AT).alias("loaded_at"),
-        F.col("_record__updated_at").alias("updated_at"), F.col("_record__valid_from").alias("valid_from"),
-        F.col("_record__valid_to").alias("valid_to"), F.col("_record__version").alias("version"), F.col("_record__is_current").alias("is_current"),
-    )
+    root = fresh_location(spark, "stream-history")
+    history_stream(spark.readStream.schema(schema).parquet(raw_root), root, fresh_location(spark, "history-checkpoint")).awaitTermination()
+    return streamed_history(spark, root).drop("arrived_late")
+
+
+def history_of_deliveries(spark: SparkSession, deliveries: list[DataFrame]) -> DataFrame:
+    """History of raw versions that come in several deliveries; the stream stops after each and resumes from its checkpoint."""
+    source, root, checkpoint = (fresh_location(spark, f"late-{name}") for name in ("versions", "history", "checkpoint"))
+    for number, versions in enumerate(deliveries, 1):
+        versions.select(*VERSION_COLUMNS).write.mode("append").parquet(source)
+        history_stream(spark.readStream.schema(spark.read.parquet(source).schema).parquet(source), root, checkpoint, number).awaitTermination()
+    return streamed_history(spark, root)
 
 
 def stream_landing_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,10 +20,11 @@ from pitstar.functions.columns import iso_timestamp
 from pitstar.operators.capture import business_columns, first_seen, with_record_columns
 from pitstar.operators.history import scd2_history
 from pitstar.plans.warehouse import key_text
-from pitstar.sources.sinks import upsert_by_key
+from pitstar.sources.tables import PIECE, StoredTables, key_bucket
 from pitstar.spec import LOAD_ID, RECORD_HASH, RECORD_LOADED_AT, ROW_ID, Spec
 
 THIN_KEY = ["resource", "business_key"]
+ARRIVED_LATE = "_record__arrived_late"
 
 
 def landing_stream(spark: SparkSession, folder: str, resource: str, max_files: int | None = None) -> DataFrame:
@@ -103,25 +104,41 @@ def capture_stream(stream: DataFrame, raw_root: str, checkpoint: str, trigger: s
     return _start(stream, body, checkpoint, trigger)
 
 
-def history_stream(raw_stream: DataFrame, raw_root: str, history_root: str, checkpoint: str, trigger: str = "availableNow") -> StreamingQuery:
+HISTORY = "history"
+VERSION_COLUMNS = [*THIN_KEY, RECORD_HASH, RECORD_LOADED_AT]
+
+
+def slotted_history(versions: DataFrame) -> DataFrame:
+    """History of ``versions``, with ``_record__arrived_late`` for those that came in a later delivery than a newer version of their key."""
+    earlier = Window.partitionBy(*THIN_KEY).orderBy("delivery").rangeBetween(Window.unboundedPreceding, -1)
+    newest = F.max(RECORD_LOADED_AT).over(earlier)
+    late = F.coalesce(newest > F.col(RECORD_LOADED_AT), F.lit(False))
+    return scd2_history(versions.withColumn(ARRIVED_LATE, late), THIN_KEY)
+
+
+def history_stream(raw_stream: DataFrame, history_root: str, checkpoint: str, delivery: int = 1, trigger: str = "availableNow", buckets: int = 8) -> StreamingQuery:
     """Keeps SCD2 history current as raw versions arrive, in any order.
 
-    The keys touched by a batch get their whole history recomputed from the
-    stored versions, so a late version is slotted between its neighbours and
-    the key renumbered; the result replaces those keys in the previous
-    history and is written to ``epoch=<batch id>``.
+    The stored history is the state.  It lies in buckets by key, and a batch reads
+    and rewrites only those that its keys fall into: a late version is slotted
+    between its neighbours, and its key renumbered.  Versions that are stored
+    already are dropped, so a batch that is run again after a stop, or delivered
+    again, changes nothing.  ``delivery`` numbers the runs of the stream.
     """
     spark = raw_stream.sparkSession
 
     def body(batch: DataFrame, epoch: int) -> None:
-        keys = batch.select(*THIN_KEY).distinct()
-        versions = spark.read.parquet(raw_root).select(*THIN_KEY, RECORD_HASH, RECORD_LOADED_AT)
-        on = versions["resource"].eqNullSafe(keys["resource"]) & versions["business_key"].eqNullSafe(keys["business_key"])
-        touched = versions.join(keys, on, "left_semi")
-        delta = scd2_history(touched, THIN_KEY)
-        prev_dir = _latest_epoch_dir(spark, history_root, before=epoch)
-        result = upsert_by_key(spark.read.parquet(prev_dir), delta, THIN_KEY) if prev_dir else delta
-        result.write.mode("overwrite").parquet(f"{history_root}/epoch={epoch}")
+        tables = StoredTables(spark, history_root)
+        new = batch.groupBy(*THIN_KEY, RECORD_HASH).agg(F.min(RECORD_LOADED_AT).alias(RECORD_LOADED_AT)).withColumn("delivery", F.lit(delivery)).persist()
+        touched = [r[0] for r in new.select(key_bucket(THIN_KEY, buckets)).distinct().collect()]
+        if touched:
+            versions = new
+            if HISTORY in tables:
+                stored = tables.read(HISTORY, touched).select(*VERSION_COLUMNS, "delivery")
+                versions = stored.unionByName(new.join(stored.select("resource", RECORD_HASH), ["resource", RECORD_HASH], "left_anti"))
+            tables.replace(HISTORY, "das", slotted_history(versions).withColumn(PIECE, key_bucket(THIN_KEY, buckets)), touched)
+            tables.publish()
+        new.unpersist()
 
     return _start(raw_stream, body, checkpoint, trigger)
 
