@@ -31,6 +31,8 @@ from pitstar.llm.stored import broadcast_if_small, stored
 WINDOW = 13
 #: Words of the runs from which a window's anchor is taken.
 ANCHOR_WORDS = 4
+#: Bytes that tell words apart in an index; with four, a template line with many numbers holds two that look the same.
+CODE_BYTES = 6
 #: Segments in a shard's index at about most.
 SHARD_SEGMENTS = 20_000
 #: Anchors of repeated text (8 bytes each) that may be sent to every executor.
@@ -53,6 +55,17 @@ def window_anchors(words: np.ndarray) -> np.ndarray:
     return least
 
 
+def packed_codes(words: np.ndarray) -> bytes:
+    """The upper ``CODE_BYTES`` bytes of each word hash."""
+    return np.ascontiguousarray(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, -CODE_BYTES:]).tobytes()
+
+
+def unpacked_codes(data: bytes) -> np.ndarray:
+    codes = np.zeros((len(data) // CODE_BYTES, 8), np.uint8)
+    codes[:, :CODE_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, CODE_BYTES)
+    return codes.view("<u8").ravel()
+
+
 class FMIndex:
     """Full-text index of a sequence of symbols from 0 to ``symbols`` - 1."""
 
@@ -140,9 +153,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 anchor = window_anchors(words)
                 starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
                 stops = np.append(starts[1:], len(anchor))
-                codes = (words >> np.uint64(32)).astype("<u4")
                 for k in np.flatnonzero(np.isin(anchor[starts].view(np.int64), own)):
-                    rows.append((anchor[starts[k]].view(np.int64), doc_id, starts[k], codes[starts[k] : stops[k] + WINDOW - 1].tobytes()))
+                    rows.append((anchor[starts[k]].view(np.int64), doc_id, starts[k], packed_codes(words[starts[k] : stops[k] + WINDOW - 1])))
             yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "words"])
 
     segments = stored(chosen.mapInPandas(cut, "anchor long, doc_id long, start long, words binary").withColumn("segment", F.xxhash64("anchor", "words")), "segments")
@@ -150,7 +162,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     distinct = segments.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_doc"), F.first("words").alias("words")).withColumn("shard", F.pmod("anchor", F.lit(shards)))
 
     def match(shard: pd.DataFrame) -> pd.DataFrame:
-        found = earliest_documents([np.frombuffer(w, "<u4") for w in shard["words"]], shard["first_doc"].to_numpy())
+        found = earliest_documents([unpacked_codes(w) for w in shard["words"]], shard["first_doc"].to_numpy())
         return pd.DataFrame({"segment": shard["segment"], "least": [f.min() for f in found], "earliest": [f.astype("<i8").tobytes() for f in found]})
 
     matched = distinct.groupBy("shard").applyInPandas(match, "segment long, least long, earliest binary")

@@ -36,13 +36,16 @@ class _ByteLetters(dict):
 class CachingEncoder(dict):
     """Maps a part of a text to its ids, as little-endian bytes of ``width``.
 
-    Strings of special tokens inside a text count as ordinary text.
+    A part counts as ordinary text, also where it spells a special token; ``ids``
+    gives such strings the special token's id, as the tokenizer does by itself.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._marked = Tokenizer.from_file(path)
+        self._marks = [t.content for t in self._marked.get_added_tokens_decoder().values()]
         self._model, self._letters = self._tokenizer.model, _ByteLetters()
         self._normalize = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
         self._keeps_space = bool(self._tokenizer.encode(" ", add_special_tokens=False).ids)
@@ -70,6 +73,8 @@ class CachingEncoder(dict):
         """Ids of a whole text; none for a null or empty one."""
         if not text:
             return np.empty(0, self.width)
+        if any(map(text.__contains__, self._marks)):
+            return np.array(self._marked.encode(text, add_special_tokens=False).ids, self.width)
         if text[0].isspace() or text[-1].isspace() or any(map(text.__contains__, ODD_BLANKS)):
             parts = _BEFORE_WORD.split(text)
         else:

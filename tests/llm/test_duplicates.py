@@ -57,6 +57,14 @@ def test_repeated_spans_equal_plain_search(corpus, texts):
     assert got == brute.without_repeats(texts, repeated_spans.WINDOW)
 
 
+def test_words_with_like_hashes_are_told_apart(spark):
+    """The two numbers share half of the bits of their hashes."""
+    tail = " alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
+    rows = {1: "8680" + tail, 2: "141092" + tail}
+    got = repeated_spans.drop_repeated_spans(spark.createDataFrame(list(rows.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.kept for r in got.collect()} == rows
+
+
 def test_index_finds_every_pattern():
     text = np.append(np.random.default_rng(1).integers(1, 5, 400), 0)
     index = repeated_spans.FMIndex(text, 5, 13)

@@ -14,9 +14,7 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs
 
 @cache
 def tokenizer(name):
-    whole = Tokenizer.from_file(tokenizer_file(name))
-    whole.encode_special_tokens = True
-    return whole
+    return Tokenizer.from_file(tokenizer_file(name))
 
 
 def plain_ids(name, text, end):
@@ -32,6 +30,11 @@ def test_parts_give_the_ids_of_the_whole(name):
         assert encoder(tokenizer_file(name)).ids(text).tolist() == plain_ids(name, text, 0)[:-1].tolist(), repr(text)
 
 
+def test_strings_of_special_tokens_are_those_tokens():
+    found = encoder(tokenizer_file(WORD_TOKENIZER)).ids("see <|endoftext|> here").tolist()
+    assert found == plain_ids(WORD_TOKENIZER, "see <|endoftext|> here", 2)[:-1].tolist() and len(found) == 3
+
+
 def test_store_round_trip(spark, corpus, texts, tmp_path):
     path = token_files.write_token_store(corpus, str(tmp_path / "store"), tokenizer_file(WORD_TOKENIZER), 2)
     start = 0
