@@ -43,6 +43,9 @@ SHARD_SEGMENTS = 6_000
 #: Suffixes sorted at once before merging.
 PART_SUFFIXES = 1 << 18
 
+#: Numbers of 8 bytes that may be sent to every executor.
+BROADCAST_NUMBERS = 6_000_000
+
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 _LEFT = np.uint64(0xD6E8FEB86659FD93)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -155,12 +158,8 @@ def repeated_windows(segments: list[bytes], weights: np.ndarray) -> tuple[np.nda
     return owner[first], first - base, end - base
 
 
-def repeated_spans(items: DataFrame, shard_segments: int = SHARD_SEGMENTS, run: int = ANCHOR_RUN) -> DataFrame:
-    """``item`` and ``spans`` for ``items (item long, copies long, text binary)``.
-
-    ``spans`` holds the stretches to remove, in order, each as its first byte
-    times 2^32 plus its end.  They may overlap.  Items without any are left out.
-    """
+def with_anchors(items: DataFrame, run: int = ANCHOR_RUN) -> DataFrame:
+    """Stored ``items (item long, copies long, doc_id long, text binary)`` with the anchors of their windows."""
 
     def anchor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -170,10 +169,25 @@ def repeated_spans(items: DataFrame, shard_segments: int = SHARD_SEGMENTS, run:
             batch["places"] = [f[2].view(np.int64) for f in found]
             yield batch
 
-    anchored = stored(items.where(F.octet_length("text") >= WINDOW).mapInPandas(anchor, "item long, copies long, text binary, anchors binary, starts binary, places array<long>"), "byte-anchors")
+    return stored(items.select("item", "copies", "doc_id", "text").mapInPandas(anchor, "item long, copies long, doc_id long, text binary, anchors binary, starts binary, places array<long>"), "byte-anchors")
+
+
+def _light(df: DataFrame, column: str) -> DataFrame:
+    """Marks a stored table for broadcast if the arrays in ``column`` hold few enough numbers; else joins shuffle."""
+    numbers = df.agg(F.sum(F.size(column))).first()[0] or 0
+    return F.broadcast(df) if numbers <= BROADCAST_NUMBERS else df
+
+
+def repeated_spans(anchored: DataFrame, shard_segments: int = SHARD_SEGMENTS, run: int = ANCHOR_RUN) -> DataFrame:
+    """``item`` and ``spans`` for the items of ``with_anchors``.
+
+    ``spans`` holds the stretches to remove, in order, each as its first byte
+    times 2^32 plus its end.  They may overlap.  Items without any are left out.
+    """
+
     places = anchored.select("item", "copies", F.explode("places").alias("anchor"))
     shared = places.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
-    wanted = places.join(shared, "anchor").groupBy("item").agg(F.collect_set("anchor").alias("shared"))
+    wanted = stored(places.join(shared, "anchor").groupBy("item").agg(F.collect_set("anchor").alias("shared")), "shared-byte-anchors")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -185,7 +199,7 @@ def repeated_spans(items: DataFrame, shard_segments: int = SHARD_SEGMENTS, run:
                 rows += [(a, item, copies, s, text[s:e]) for a, s, e in zip(anchors[mine].tolist(), starts[mine].tolist(), stops[mine].tolist())]
             yield pd.DataFrame(rows, columns=["anchor", "item", "copies", "start", "text"])
 
-    cuts = anchored.drop("places").join(wanted, "item").mapInPandas(cut, "anchor long, item long, copies long, start long, text binary")
+    cuts = anchored.drop("places", "doc_id").join(_light(wanted, "shared"), "item").mapInPandas(cut, "anchor long, item long, copies long, start long, text binary")
     segments = stored(cuts.withColumn("segment", F.xxhash64("anchor", "text")), "byte-segments")
     distinct = stored(segments.groupBy("anchor", "segment").agg(F.sum("copies").alias("copies"), F.first("text").alias("text")), "byte-segments")
     hot = distinct.groupBy("anchor").count().where(F.col("count") > shard_segments).select("anchor")
@@ -198,7 +212,9 @@ def repeated_spans(items: DataFrame, shard_segments: int = SHARD_SEGMENTS, run:
     cold = distinct.join(hot, "anchor", "left_anti") if (crowded := run < WINDOW and not hot.isEmpty()) else distinct
     found = cold.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard").applyInPandas(match, "segment long, first long, end long")
     if crowded:
-        again = repeated_spans(distinct.join(hot, "anchor").select(F.col("segment").alias("item"), "copies", "text"), shard_segments, WINDOW - (WINDOW - run) // 2)
+        run = WINDOW - (WINDOW - run) // 2
+        crowd = distinct.join(hot, "anchor").select(F.col("segment").alias("item"), "copies", F.lit(0).cast("long").alias("doc_id"), "text")
+        again = repeated_spans(with_anchors(crowd, run), shard_segments, run)
         span = F.explode("spans").alias("span")
         found = found.union(again.select("item", span).select("item", F.shiftright("span", 32), F.col("span").bitwiseAND(0xFFFFFFFF)))
     spans = segments.select("segment", "item", "start").join(found, "segment")
@@ -223,8 +239,8 @@ def drop_repeated_bytes(docs: DataFrame, shard_segments: int = SHARD_SEGMENTS) -
     ``kept`` is binary, since a cut may fall inside a character.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    docs = stored(docs.select(F.monotonically_increasing_id().alias("item"), F.col("doc_id").cast("long"), text.alias("text")), "byte-texts")
-    spans = repeated_spans(docs.select("item", F.lit(1).cast("long").alias("copies"), "text"), shard_segments)
+    docs = with_anchors(docs.select(F.monotonically_increasing_id().alias("item"), F.lit(1).cast("long").alias("copies"), F.col("doc_id").cast("long"), text.alias("text")))
+    spans = stored(repeated_spans(docs, shard_segments), "byte-spans")
 
     def drop(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -232,4 +248,4 @@ def drop_repeated_bytes(docs: DataFrame, shard_segments: int = SHARD_SEGMENTS) -
             sizes = batch["text"].map(len)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": sizes, "n_removed": sizes - [len(k) for k, _ in left], "n_spans": [n for _, n in left], "kept": [k for k, _ in left]})
 
-    return docs.join(spans, "item", "left").select("doc_id", "text", "spans").mapInPandas(drop, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.join(_light(spans, "spans"), "item", "left").select("doc_id", "text", "spans").mapInPandas(drop, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
