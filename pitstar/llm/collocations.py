@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pitstar.llm.shingles import mixed
-from pitstar.llm.stored import stored
+from pitstar.llm.stored import broadcast_if_small, stored
 
 #: Occurrences that make a phrase a candidate.
 LEAST = 10
@@ -152,7 +152,8 @@ def counted_phrases(routed: DataFrame, least: int, route_suffixes: int) -> DataF
     """``lang, one, two, three, a``: word codes of each phrase (``three`` is 0 for a pair) and its count."""
     routed = routed.where("route is not null").drop("names", "counts")
     loads = routed.groupBy("lang", "route").agg(F.ceil(F.sum("n") / route_suffixes).cast("int").alias("pieces"))
-    routed = routed.join(loads, ["lang", "route"])
+    # Without a hint, the suffixes themselves would be shuffled for this join.
+    routed = routed.join(broadcast_if_small(stored(loads, "route-loads")), ["lang", "route"])
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         words, times = _suffix_arrays(rows)
