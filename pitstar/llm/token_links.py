@@ -30,8 +30,8 @@ from tokenizers import Tokenizer
 from pitstar.llm.stored import broadcast_if_small
 from pitstar.llm.tokens import ODD_BLANKS, encoder
 
-#: Parts kept per Python worker, about 80 MB, and their ids from the first tokenizer alone.
-KNOWN_PARTS, KNOWN_IDS = 200_000, 50_000
+#: Parts kept per Python worker, about 130 MB, and their ids from the first tokenizer alone.
+KNOWN_PARTS, KNOWN_IDS = 350_000, 100_000
 
 _BEFORE_BLANK = re.compile(r"(?<=\S)(?=[ \n])")
 
@@ -191,8 +191,8 @@ def aligned_tokens(docs: DataFrame, a_file: str, b_file: str, kind: str = END) -
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = _aligners.get((a_file, b_file, kind)) or _aligners.setdefault((a_file, b_file, kind), Aligner(a_file, b_file, kind))
         for batch in batches:
-            for start in range(0, len(batch), 100):
-                some = batch[start : start + 100]
+            for start in range(0, len(batch), 250):
+                some = batch[start : start + 250]
                 groups, links, n_a, n_b = zip(*aligner.align(some["text"].tolist()))
                 yield pd.DataFrame({"doc_id": some["doc_id"], "n_a": n_a, "n_b": n_b, "n_groups": [g.count("|") for g in groups], "groups": groups, "links": [np.frombuffer(x, "<i8") for x in links]})
 
