@@ -1,18 +1,22 @@
-"""Drops lines that recur across documents, also where single fields in them vary.
+"""Drops lines that recur across documents, also where fields in them vary.
 
 Lines are parsed by a tree of fixed depth: the number of words, then the first
-``LEADING`` words; words with a digit are fields from the start.  Within a leaf,
-lines that are equal but for one further word share a template in which that
-word is a field.  A template found in enough documents is boilerplate: the
-document with the smallest id keeps its lines, all others lose them.  Short lines
-recur by chance, so ``MIN_DOCUMENTS`` must hold them; the longer a line, the fewer
-are needed, down to two.  Lines of fewer than ``MIN_WORDS`` words have no fields,
-digits included, and are compared whole, as are lines of more than
-``FIELD_WORDS``.  Blank lines stay.
-
-A document that had text and loses all of it is dropped; null and empty texts
-stay as they are.  Repeated rows are treated alike.  All columns of ``docs`` are
-kept; an integer column ``n_chars`` is set anew where the text changed.
+``LEADING`` words.  Words with a digit are fields from the start, unless they are
+most of the line.  Within a leaf, a word that few lines have at its place is a
+field as well.  What is few depends on the template, so each line is tried with
+several bounds, each twice the one before: "by Anna in Rome" is found among the
+posts by Anna as well as among all posts.  At least half of a template's words are
+fixed, and so is at least half of those after the leading ones, but for one.
+
+A template found in enough different documents is boilerplate: the document with
+the smallest id keeps its lines, all others lose them.  Short lines recur by
+chance, so ``MIN_DOCUMENTS`` must hold them; the longer a line, the fewer are
+needed, down to two.  Lines of fewer than ``MIN_WORDS`` words have no fields,
+digits included, and are compared whole.  Blank lines stay.
+
+A document that had text and loses all of it but blanks is dropped; null and
+empty texts stay as they are.  Repeated rows are treated alike.  All columns of
+``docs`` are kept; an integer column ``n_chars`` is set anew where the text changed.
 """
 
 from __future__ import annotations
@@ -27,17 +31,21 @@ MIN_DOCUMENTS = 10
 #: So many words more make up for one document less.
 WORDS_PER_DOCUMENT = 6
 MIN_WORDS = 4
-FIELD_WORDS = 64
+
+FIELD = "*"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` of its text, ``line_no`` (from 0), ``words`` with fields as ``*``, ``leaf`` and ``line``."""
+    """``_doc``, ``_version`` of its text, ``line_no`` (from 0), ``size`` in words, ``leaf``, ``line`` (a hash) and its ``words`` between single blanks."""
     lines = docs.where("text is not null").select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_version"), F.posexplode(F.split("text", "\n")).alias("line_no", "_line"))
-    words = F.split(F.trim(F.regexp_replace("_line", r"[^\s]*[0-9][^\s]*", "*")), r"[ \t\r]+")
-    lines = lines.where(F.col("_line").rlike(r"\S")).select("_doc", "_version", "line_no", "_line", words.alias("words"))
-    lines = lines.withColumn("words", F.when(F.size("words") < MIN_WORDS, F.split(F.trim("_line"), r"[ \t\r]+")).otherwise(F.col("words"))).drop("_line")
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, LEADING))
-    return lines.select("*", F.size("words").alias("size"), leaf.alias("leaf"), F.xxhash64("words").alias("line"))
+    plain = F.split(F.trim("_line", F.lit(" \t\r\v\f")), r"\s+")
+    lines = lines.where(F.col("_line").rlike(r"\S")).select("_doc", "_version", "line_no", plain.alias("plain"), F.col("_line").rlike("[0-9]").alias("numbers"))
+    masked = F.transform("plain", lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
+    lines = lines.withColumn("masked", F.when(F.col("numbers") & (F.size("plain") >= MIN_WORDS), masked))
+    mostly_fixed = 2 * F.size(F.filter("masked", lambda w: w == FIELD)) <= F.size("plain")
+    lines = lines.withColumn("words", F.when(F.col("masked").isNotNull() & mostly_fixed, F.col("masked")).otherwise(F.col("plain")))
+    lines = lines.select("_doc", "_version", "line_no", F.size("words").alias("size"), F.slice("words", 1, LEADING).alias("leading"), F.array_join("words", " ").alias("words"))
+    return lines.select("_doc", "_version", "line_no", "size", F.xxhash64("size", "leading").alias("leaf"), F.xxhash64("words").alias("line"), "words")
 
 
 def _needed() -> Column:
@@ -45,32 +53,50 @@ def _needed() -> Column:
     return F.greatest(F.lit(2), MIN_DOCUMENTS - F.floor(F.col("size") / WORDS_PER_DOCUMENT))
 
 
-def _fields(words: Column) -> Column:
-    """One hash per word after the leading ones: the line with that word as a field."""
-    places = F.when((F.size(words) >= MIN_WORDS) & (F.size(words) <= FIELD_WORDS), F.sequence(F.lit(LEADING + 1), F.size(words)))
-    return F.transform(places, lambda i: F.xxhash64(i, F.transform(words, lambda w, k: F.when(k == i - 1, "*").otherwise(w))))
+def _templates(variants: DataFrame) -> DataFrame:
+    """``line``, ``size`` and ``template``, the hash of one of the line's templates, for ``variants`` with ``n`` documents each."""
+    placed = variants.where(F.col("size") >= MIN_WORDS).select("leaf", "line", "size", "n", F.posexplode(F.split("words", " ")).alias("place", "word"))
+    frequent = placed.where(F.col("word") != FIELD).groupBy("leaf", "size", "place", "word").agg(F.sum("n").alias("support")).where(F.col("support") >= _needed()).drop("size")
+    known = placed.join(broadcast_if_small(stored(frequent, "frequent-words")), ["leaf", "place", "word"], "left")
+    word = F.struct("place", "word", F.coalesce("support", F.lit(0)).alias("support"))
+    lines = known.groupBy("leaf", "line", "size").agg(F.sort_array(F.collect_list(word)).alias("words"), F.max("support").alias("most")).where("most is not null")
+    # The bounds double from the least number of documents up to what the commonest word has.
+    bound = F.explode(F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.col("most") / _needed())).cast("int")), lambda k: _needed() * F.pow(F.lit(2), k)))
+    tried = lines.select("leaf", "line", "size", "words", bound.alias("bound"))
+    template = F.transform("words", lambda w: F.when(w["support"] >= F.col("bound"), w["word"]).otherwise(FIELD))
+    tried = tried.select("leaf", "line", "size", template.alias("template"), F.size(F.filter("words", lambda w: (w["support"] < F.col("bound")) & (w["word"] != FIELD))).alias("varying"))
+    fixed = F.size(F.filter("template", lambda w: w != FIELD))
+    good = (2 * fixed >= F.col("size")) & (F.col("varying") <= F.greatest(F.lit(1), F.floor((F.col("size") - LEADING) / 2)))
+    return tried.where(good).select("line", "size", F.xxhash64("leaf", "template").alias("template")).union(variants.select("line", "size", "line")).distinct()
+
+
+def boilerplate(lines: DataFrame) -> DataFrame:
+    """``line`` hashes of recurring templates and ``first_doc``, the document that keeps them."""
+    holders = stored(lines.select("leaf", "size", "line", "_doc").distinct(), "holders")
+    counted = holders.groupBy("leaf", "size", "line").agg(F.count("*").alias("n"))
+    variants = stored(counted.join(lines.groupBy("line").agg(F.first("words").alias("words")), "line"), "variants")
+    templates = stored(_templates(variants), "templates")
+    held = holders.select("line", "_doc").join(templates, "line").select("template", "size", "_doc").distinct()
+    common = held.groupBy("template", "size").agg(F.count("*").alias("documents"), F.min("_doc").alias("kept_by")).where(F.col("documents") >= _needed())
+    return templates.select("line", "template").join(common, "template").groupBy("line").agg(F.min("kept_by").alias("first_doc"))
 
 
-def boilerplate(docs: DataFrame) -> DataFrame:
-    """``line`` hashes of recurring templates and ``first_doc``, the document that keeps them."""
-    lines = _lines(docs)
-    seen = stored(lines.groupBy("leaf", "size", "line", "_doc").agg(F.lit(1)).groupBy("leaf", "size", "line").agg(F.count("*").alias("n"), F.min("_doc").alias("first_doc")), "lines")
-    # A template lies within one leaf, so leaves of too few documents hold none.
-    leaves = stored(seen.groupBy("leaf", "size").agg(F.sum("n").alias("in_leaf")).where(F.col("in_leaf") >= _needed()).select("leaf"), "leaves")
-    worded = lines.select("leaf", "line", "words").join(broadcast_if_small(leaves), "leaf").groupBy("line").agg(F.first("words").alias("words"))
-    varied = stored(seen.join(worded, "line").select("line", "size", "n", "first_doc", F.explode(F.concat(F.array("line"), F.coalesce(_fields(F.col("words")), F.array().cast("array<long>")))).alias("template")), "templates")
-    common = varied.groupBy("template", "size").agg(F.sum("n").alias("documents"), F.min("first_doc").alias("kept_by")).where(F.col("documents") >= _needed())
-    return varied.select("line", "template").join(common, "template").groupBy("line").agg(F.min("kept_by").alias("first_doc"))
+def recurring_lines(docs: DataFrame) -> DataFrame:
+    """``_doc``, ``_version`` and ``line_no`` of every line that an earlier document already holds as boilerplate."""
+    lines = stored(_lines(docs), "lines")
+    # A template lies within one leaf, so leaves of too few lines hold none.
+    leaves = stored(lines.groupBy("leaf", "size").agg(F.count("*").alias("n")).where(F.col("n") >= _needed()).select("leaf"), "leaves")
+    lines = stored(lines.join(broadcast_if_small(leaves), "leaf"), "lines-of-leaves")
+    common = stored(boilerplate(lines), "boilerplate")
+    return lines.join(broadcast_if_small(common), "line").where(F.col("_doc") > F.col("first_doc")).select("_doc", "_version", "line_no")
 
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that an earlier document already holds as boilerplate."""
-    common = stored(boilerplate(docs), "boilerplate")
-    hits = _lines(docs).select("_doc", "_version", "line_no", "line").join(broadcast_if_small(common), "line").where(F.col("_doc") > F.col("first_doc"))
-    dropped = stored(hits.groupBy("_doc", "_version").agg(F.collect_set("line_no").alias("_dropped")), "dropped-lines")
+    dropped = stored(recurring_lines(docs).groupBy("_doc", "_version").agg(F.collect_set("line_no").alias("_dropped")), "dropped-lines")
     joined = docs.join(broadcast_if_small(dropped, 200_000), (docs["doc_id"] == dropped["_doc"]) & (F.xxhash64(docs["text"]) == dropped["_version"]), "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_dropped", k)), "\n")
-    kept = joined.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left)).where(F.col("_dropped").isNull() | (F.trim("text") != ""))
+    kept = joined.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left)).where(F.col("_dropped").isNull() | F.col("text").rlike(r"\S"))
     if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
         kept = kept.withColumn("n_chars", F.when(F.col("_dropped").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(dict(docs.dtypes)["n_chars"]))
     return kept.select(*docs.columns)

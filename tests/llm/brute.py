@@ -42,3 +42,38 @@ def without_repeats(texts, window):
         gone = {k + j for k in range(len(w) - window + 1) if first[tuple(w[k : k + window])] < i for j in range(window)}
         out[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
     return out
+
+
+def boilerplate_lines(texts, needed, leading, min_words):
+    """Lines ``(doc, line number)`` whose template an earlier document holds, for templates in ``needed(size)`` documents."""
+    variants, at = {}, {}
+    for i, text in texts.items():
+        for k, line in enumerate((text or "").split("\n")):
+            words = tuple(line.split())
+            masked = tuple("*" if re.search("[0-9]", w) else w for w in words)
+            if len(words) >= min_words and 2 * masked.count("*") <= len(words):
+                words = masked
+            if words:
+                variants.setdefault(words, set()).add(i)
+                at[i, k] = words
+    support = {}
+    for words, docs in variants.items():
+        for k, w in enumerate(words):
+            place = (len(words), words[:leading], k, w)
+            support[place] = support.get(place, 0) + len(docs)
+    templates, documents = {}, {}
+    for words, docs in variants.items():
+        n = len(words)
+        templates[words] = {words}
+        counts = [0 if w == "*" else support[n, words[:leading], k, w] for k, w in enumerate(words)]
+        bound = needed(n)
+        while n >= min_words and bound <= max(counts):
+            template = tuple(w if c >= bound else "*" for w, c in zip(words, counts))
+            varying = template.count("*") - words.count("*")
+            if 2 * template.count("*") <= n and varying <= max(1, (n - leading) // 2):
+                templates[words].add((words[:leading], template))
+            bound *= 2
+        for t in templates[words]:
+            documents.setdefault(t, set()).update(docs)
+    first = {words: min((min(documents[t]) for t in ts if len(documents[t]) >= needed(len(words))), default=None) for words, ts in templates.items()}
+    return {(i, k) for (i, k), words in at.items() if first[words] is not None and i > first[words]}

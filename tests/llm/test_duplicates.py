@@ -78,7 +78,7 @@ def test_index_finds_every_pattern():
 def test_recurring_lines_stay_in_the_first_document_only(spark):
     line = "visits since Monday in total: {} from here"
     letters = "abcdefghijklmnopqrstuvwxyz"
-    rows = [(k, f"text of its own {letters[k]} that {letters[k + 1]} stays\n{line.format(k * 7)}") for k in range(12)] + [(12, line.format(5)), (13, None), (14, ""), (15, "short line\nshort line")]
+    rows = [(k, f"{letters[k] * 3} text of its own {letters[k + 1]} that stays\n{line.format(k * 7)}") for k in range(12)] + [(12, line.format(5)), (13, None), (14, ""), (15, "short line\nshort line")]
     rows += [(k, f"short line\nit was the user {letters[k - 16] * 3} who left") for k in range(16, 30)]
     got = {r.doc_id: r.text for r in line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     was = dict(rows)
@@ -97,6 +97,24 @@ def test_long_lines_need_fewer_documents_than_short_ones(spark):
     assert all(got[k] == was[k].replace("all rights\n", "") for k in range(1, 12))
 
 
+def test_lines_with_several_fields_recur(spark):
+    # Names and towns made up for the test.
+    names, towns = "Anna Ben Cleo Dora Emil Finn Gita Hugo Ines Jan Kim Lea".split(), "Rome Paris Oslo Bonn Lima Cairo Quito Bern Riga Kiev Minsk Delhi".split()
+    rows = [(k, f"own {n}\nThis post was written by {n} in {t} today") for k, (n, t) in enumerate(zip(names, towns))]
+    # One document with many variants of a line is still one document.
+    rows += [(50, "\n".join(f"we like to eat {n} most" for n in names)), (51, "we like to eat bread most"), (52, "\n\nThis post was written by Max in Kyoto today")]
+    got = {r.doc_id: r.text for r in line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    was = dict(rows)
+    assert got == {k: was[k].split("\n")[0] if 0 < k < 12 else was[k] for k in was if k != 52}
+
+
+def test_recurring_lines_equal_plain_search(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    plain = brute.boilerplate_lines(texts, lambda n: max(2, line_templates.MIN_DOCUMENTS - n // line_templates.WORDS_PER_DOCUMENT), line_templates.LEADING, line_templates.MIN_WORDS)
+    assert plain and {(r["_doc"], r["line_no"]) for r in line_templates.recurring_lines(docs).collect()} == plain
+
+
 def test_boilerplate_keeps_columns_and_odd_rows(corpus, texts):
     left = line_templates.drop_boilerplate(corpus)
     assert left.columns == corpus.columns
