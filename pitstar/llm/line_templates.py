@@ -4,8 +4,8 @@ Lines are parsed by a tree of fixed depth: the number of words, then the first
 ``LEADING`` words.  Words with a digit are fields from the start, unless they are
 most of the line.  Within a leaf, a word that few lines have at its place is a
 field as well.  What is few depends on the template, so each line is tried with
-several bounds, each twice the one before: "by Anna in Rome" is found among the
-posts by Anna as well as among all posts.  At least half of a template's words are
+several bounds, each twice the one before, and with all lines of the leaf: "by Anna
+in Rome" is found among the posts by Anna as well as among all posts.  At least half of a template's words are
 fixed, and so is at least half of those after the leading ones, but for one.
 
 A template found in enough different documents is boilerplate: the document with
@@ -60,9 +60,9 @@ def _templates(variants: DataFrame) -> DataFrame:
     known = placed.join(broadcast_if_small(stored(frequent, "frequent-words")), ["leaf", "place", "word"], "left")
     word = F.struct("place", "word", F.coalesce("support", F.lit(0)).alias("support"))
     lines = known.groupBy("leaf", "line", "size").agg(F.sort_array(F.collect_list(word)).alias("words"), F.max("support").alias("most")).where("most is not null")
-    # The bounds double from the least number of documents up to what the commonest word has.
-    bound = F.explode(F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.col("most") / _needed())).cast("int")), lambda k: _needed() * F.pow(F.lit(2), k)))
-    tried = lines.select("leaf", "line", "size", "words", bound.alias("bound"))
+    # The bounds double from the least number of documents; the last one is what the leading words have, which every line of the leaf shares.
+    doubled = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.col("most") / _needed())).cast("int")), lambda k: _needed() * F.pow(F.lit(2), k))
+    tried = lines.select("leaf", "line", "size", "words", F.explode(F.array_append(doubled, F.col("most").cast("double"))).alias("bound"))
     template = F.transform("words", lambda w: F.when(w["support"] >= F.col("bound"), w["word"]).otherwise(FIELD))
     tried = tried.select("leaf", "line", "size", template.alias("template"), F.size(F.filter("words", lambda w: (w["support"] < F.col("bound")) & (w["word"] != FIELD))).alias("varying"))
     fixed = F.size(F.filter("template", lambda w: w != FIELD))

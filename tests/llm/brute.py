@@ -66,13 +66,12 @@ def boilerplate_lines(texts, needed, leading, min_words):
         n = len(words)
         templates[words] = {words}
         counts = [0 if w == "*" else support[n, words[:leading], k, w] for k, w in enumerate(words)]
-        bound = needed(n)
-        while n >= min_words and bound <= max(counts):
+        bounds = [needed(n) * 2**k for k in range(40)] if n >= min_words and max(counts) >= needed(n) else []
+        for bound in [b for b in bounds if b <= max(counts)] + [max(counts)] * bool(bounds):
             template = tuple(w if c >= bound else "*" for w, c in zip(words, counts))
             varying = template.count("*") - words.count("*")
             if 2 * template.count("*") <= n and varying <= max(1, (n - leading) // 2):
                 templates[words].add((words[:leading], template))
-            bound *= 2
         for t in templates[words]:
             documents.setdefault(t, set()).update(docs)
     first = {words: min((min(documents[t]) for t in ts if len(documents[t]) >= needed(len(words))), default=None) for words, ts in templates.items()}
