@@ -192,7 +192,9 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     filled = described.where("n_shingles > 0")
     points = stored(filled.groupBy("point").agg(F.min("doc_id").alias("first_doc")), "distinct-points")
     # Copies stay out of the leaves: one document stands for each distinct set.
-    shown = filled.join(points, (filled["point"] == points["point"]) & (filled["doc_id"] == points["first_doc"]), "left_semi")
+    # The copies are named by two numbers each, so that the leaves, which are most of the data, needn't be shuffled to leave them out.
+    copies = stored(filled.select("doc_id", "point").join(points, "point").where("doc_id != first_doc").select("doc_id", "point"), "copies")
+    shown = filled.join(broadcast_if_small(copies), ["doc_id", "point"], "left_anti")
     keyed = shown.select(F.explode("leaves").alias("leaf"), "point", "n_shingles")
     # Grouped minima and a join, unlike a window, don't need a whole leaf in one task.
     pivots = keyed.groupBy("leaf").agg(F.min("point").alias("pivot"), F.min_by("n_shingles", "point").alias("pivot_size"), F.max("point").alias("other")).where("pivot != other")
