@@ -8,6 +8,9 @@ reported for an item if windows at nearby alignments, which added or missing wor
 shift, together cover at least ``COVERAGE`` of the item and the slots in them are
 consistent: each original value always became the same value.
 
+Scripts without blanks between words (Chinese, Japanese, Thai, Lao, Khmer, Burmese) are
+read character by character.
+
 Null and empty texts and items match nothing.  An item shorter than a window is
 one window of its own length, if it has at least ``SHORTEST`` words and three
 template words; the words that open its sentences must stay, unless they are names
@@ -32,15 +35,26 @@ COVERAGE = 0.5
 #: Units of measure that count as a slot after a number.
 UNITS = "mm|cm|km|m|mg|kg|g|ml|l|s|min|h|kmh|mph|miles?|met(?:er|re)s?|inch(?:es)?|feet|foot|(?:kilo)?grams?|pounds?|lb|oz|lit(?:er|re)s?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|percent|dollars?|euros?|cents?"
 
+#: A character of a script that puts no blanks between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Blanks and punctuation of these scripts.
+_WIDE_MARKS = r"[\u3000-\u3004\u3008-\u3020\uff01-\uff0f\uff1a-\uff20]"
 
 _NAME = r"\p{Lu}\p{L}+"
 #: A run of up to four capitalised words (its first and last are groups) or a number; longer runs are headings or shouted text.
 _SLOTS = rf"(?=\p{{Lu}})(?<!\p{{L}})(?<!\p{{Lu}}\p{{L}}{{1,30}}\s)({_NAME})(?:(?:\s{_NAME}){{0,2}}\s({_NAME}))?(?!\p{{L}}|\s{_NAME})|(\p{{N}}+(?:[.,:/]\p{{N}}+)*)"
 
 
+def spaced(text: Column) -> Column:
+    """``text`` with blanks around each character of a script that has none between words."""
+    apart = F.regexp_replace(F.regexp_replace(text, _WIDE_MARKS, " "), _UNSPACED, " $0 ")
+    return F.when(text.rlike(_UNSPACED), apart).otherwise(text)
+
+
 def with_words(df: DataFrame) -> DataFrame:
     """``df`` with ``words``, the lower-case words of ``text`` between ASCII blanks and punctuation; numbers, units and names start with control character 1, 2 or 3, and 1 ends the first word of a name."""
-    marked = df.withColumn("_marked", F.regexp_replace("text", _SLOTS, " \x03$1\x01$2$3 "))
+    text = spaced(F.col("text"))
+    marked = df.withColumn("_marked", F.regexp_replace(text, _SLOTS, " \x03$1\x01$2$3 "))
     # Most texts hold no number and skip the patterns for them.
     numbers = F.col("_marked")
     for pattern, put in (
@@ -76,7 +90,7 @@ def _worded_items(items: DataFrame) -> DataFrame:
     plain = with_words(texts.withColumn("as_is", F.col("text")).withColumn("text", F.array_join(opened, ""))).withColumnRenamed("words", "plain")
     both = with_words(plain.withColumn("text", F.concat(F.upper(F.substring("as_is", 1, 1)), F.expr("substring(as_is, 2)"))))
     names = F.transform(F.filter("plain", lambda w: (w >= "\x03") & (w < "\x04")), _value)
-    long_enough = F.size(F.filter(F.split("as_is", r"[\x00-/:-@\[-`{-\x7f]+"), lambda w: w != "")) >= SHORTEST
+    long_enough = F.size(F.filter(F.split(spaced(F.col("as_is")), r"[\x00-/:-@\[-`{-\x7f]+"), lambda w: w != "")) >= SHORTEST
     rows = both.where(long_enough).select("item_id", names.alias("names"), F.explode(F.array("words", "plain")).alias("words"))
     rows = rows.select("item_id", "names", F.filter("words", lambda w: w != "").alias("item_words")).where(F.size("item_words") >= 3).distinct()
     return rows.withColumn("item", F.xxhash64("item_id", "item_words"))
