@@ -53,6 +53,33 @@ def test_notices_are_found_and_named(spark, labelled):
     assert found == {r.doc_id for r in labelled.where("text rlike '(?i)licensed under|MIT License|rights reserved'").collect()}
 
 
+def test_like_licences_are_told_apart(spark, labelled):
+    model, needed = licences.train(labelled)
+    # Notices made up for the test.
+    notices = {
+        "This work is licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.": "lgpl",
+        "This server is licensed under the GNU Affero General Public License, version 3.": "agpl",
+        "This tool is licensed under the GNU General Public License, version 2.": "gpl",
+        "Our code is released under the ISC License.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Licensed under the Eclipse Public License 2.0": "epl",
+        "Released under CC0 1.0.": "cc0",
+        "Licensed under the Marigold Public License.": "unknown",
+    }
+    rows = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r.doc_id: r.family for r in licences.find_notices(rows, model, needed).collect()}
+    assert {t: got.get(k) for k, t in enumerate(notices)} == notices
+
+
+def test_leaks_in_scripts_without_blanks(spark):
+    # Questions made up for the test.
+    item = "一个农民有十二只羊和五头牛，请问他一共有多少只动物？"
+    docs = [(1, f"今天的练习：{item}谢谢。"), (2, "一个学生有很多书，他每天都在图书馆里看书。"), (3, "plain words only")]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(1, 1)]
+
+
 def test_leaks_with_changed_values(spark):
     # Questions made up for the test.
     item = "If Tom has 5 apples weighing 3 kg and gives 5 apples to Anna then how many apples are left today?"
