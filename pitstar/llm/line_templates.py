@@ -55,19 +55,24 @@ def _needed() -> Column:
 
 def _templates(variants: DataFrame) -> DataFrame:
     """``line``, ``size`` and ``template``, the hash of one of the line's templates, for ``variants`` with ``n`` documents each."""
-    placed = variants.where(F.col("size") >= MIN_WORDS).select("leaf", "line", "size", "n", F.posexplode(F.split("words", " ")).alias("place", "word"))
-    frequent = placed.where(F.col("word") != FIELD).groupBy("leaf", "size", "place", "word").agg(F.sum("n").alias("support")).where(F.col("support") >= _needed()).drop("size")
-    known = placed.join(broadcast_if_small(stored(frequent, "frequent-words")), ["leaf", "place", "word"], "left")
-    word = F.struct("place", "word", F.coalesce("support", F.lit(0)).alias("support"))
-    lines = known.groupBy("leaf", "line", "size").agg(F.sort_array(F.collect_list(word)).alias("words"), F.max("support").alias("most")).where("most is not null")
-    # The bounds double from the least number of documents; the last one is what the leading words have, which every line of the leaf shares.
-    doubled = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.col("most") / _needed())).cast("int")), lambda k: _needed() * F.pow(F.lit(2), k))
-    tried = lines.select("leaf", "line", "size", "words", F.explode(F.array_append(doubled, F.col("most").cast("double"))).alias("bound"))
-    template = F.transform("words", lambda w: F.when(w["support"] >= F.col("bound"), w["word"]).otherwise(FIELD))
-    tried = tried.select("leaf", "line", "size", template.alias("template"), F.size(F.filter("words", lambda w: (w["support"] < F.col("bound")) & (w["word"] != FIELD))).alias("varying"))
-    fixed = F.size(F.filter("template", lambda w: w != FIELD))
-    good = (2 * fixed >= F.col("size")) & (F.col("varying") <= F.greatest(F.lit(1), F.floor((F.col("size") - LEADING) / 2)))
-    return tried.where(good).select("line", "size", F.xxhash64("leaf", "template").alias("template")).union(variants.select("line", "size", "line")).distinct()
+    # Fields need a leaf with several variants.
+    leaves = variants.where(F.col("size") >= MIN_WORDS).groupBy("leaf").agg(F.sum("n").alias("total"), F.count("*").alias("variants")).where("variants > 1")
+    hashes = F.transform(F.split("words", " "), lambda w, k: F.when(w != FIELD, F.xxhash64("leaf", k, w)))
+    shared = variants.join(leaves, "leaf").where(F.col("total") >= _needed()).select("line", "size", "n", "total", F.filter(hashes, lambda h: h.isNotNull()).alias("fixed"))
+    shared = stored(shared, "shared-leaves")
+    placed = shared.select("line", "n", "total", F.explode("fixed").alias("word"))
+    # Most words of a leaf are in all of its lines and need no second look.
+    varying = stored(placed.groupBy("word").agg(F.sum("n").alias("support"), F.first("total").alias("total")).where("support < total").select("word", "support"), "varying-words")
+    varied = placed.select("line", "word").join(broadcast_if_small(varying), "word").groupBy("line").agg(F.collect_list(F.struct("support", "word")).alias("varying"))
+    # The bounds double from the least number of documents; the last one keeps only what all lines of the leaf share.
+    doubled = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.col("total") / _needed())).cast("int")), lambda k: _needed() * F.pow(F.lit(2), k))
+    tried = shared.join(varied, "line", "left").withColumn("bound", F.explode(F.array_append(doubled, F.col("total").cast("double"))))
+    tried = tried.withColumn("fields", F.coalesce(F.filter("varying", lambda w: w["support"] < F.col("bound")), F.array().cast("array<struct<support:bigint,word:bigint>>")))
+    good = (2 * (F.size("fixed") - F.size("fields")) >= F.col("size")) & (F.size("fields") <= F.greatest(F.lit(1), F.floor((F.col("size") - LEADING) / 2)))
+    # A template is the set of its fixed words and their places, hashed by exclusive or.
+    whole = F.aggregate("fixed", F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
+    template = F.aggregate("fields", whole, lambda a, w: a.bitwiseXOR(w["word"]))
+    return tried.where(good).select("line", "size", template.alias("template")).union(variants.select("line", "size", "line")).distinct()
 
 
 def boilerplate(lines: DataFrame) -> DataFrame:

@@ -56,8 +56,10 @@ def boilerplate_lines(texts, needed, leading, min_words):
             if words:
                 variants.setdefault(words, set()).add(i)
                 at[i, k] = words
-    support = {}
+    support, total = {}, {}
     for words, docs in variants.items():
+        leaf = len(words), words[:leading]
+        total[leaf] = total.get(leaf, 0) + len(docs)
         for k, w in enumerate(words):
             place = (len(words), words[:leading], k, w)
             support[place] = support.get(place, 0) + len(docs)
@@ -66,8 +68,9 @@ def boilerplate_lines(texts, needed, leading, min_words):
         n = len(words)
         templates[words] = {words}
         counts = [0 if w == "*" else support[n, words[:leading], k, w] for k, w in enumerate(words)]
-        bounds = [needed(n) * 2**k for k in range(40)] if n >= min_words and max(counts) >= needed(n) else []
-        for bound in [b for b in bounds if b <= max(counts)] + [max(counts)] * bool(bounds):
+        most = total[n, words[:leading]]
+        bounds = [needed(n) * 2**k for k in range(40)] if n >= min_words and most >= needed(n) else []
+        for bound in [b for b in bounds if b <= most] + [most] * bool(bounds):
             template = tuple(w if c >= bound else "*" for w, c in zip(words, counts))
             varying = template.count("*") - words.count("*")
             if 2 * template.count("*") <= n and varying <= max(1, (n - leading) // 2):
