@@ -18,7 +18,7 @@ EPOCH_TEXT = "1970-01-01 00:00:00"
 END_OF_TIME_TEXT = "9999-12-31 23:59:59"
 NULL_TOKEN = "_null_"
 HASH_SEPARATOR = "|"
-ISO_ZONED = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+ISO_ZONED = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 
 
 def epoch() -> Column:
@@ -53,7 +53,8 @@ def iso_timestamp(text: str | Column) -> Column:
     """ISO-8601 text as a UTC ``TIMESTAMP_NTZ``; null when it does not parse.
 
     ``Z`` and ``+hh:mm`` offsets are converted to UTC, a bare date is midnight
-    UTC and a date-time without a zone is read as UTC.
+    UTC and a date-time without a zone is read as UTC.  Seconds may be missing;
+    fractions are cut to microseconds.
     """
     c = _col(text)
     fmt = F.lit(ISO_ZONED)

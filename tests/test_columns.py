@@ -41,6 +41,13 @@ def test_iso_timestamp_converts_zones(spark):
     assert got == [dt.datetime(2024, 5, 1, 13, 2, 11), dt.datetime(2024, 5, 1, 13, 2, 11), dt.datetime(2024, 5, 1), None, None]
 
 
+def test_iso_timestamp_takes_any_precision(spark):
+    texts = ["2024-05-01T13:02Z", "2024-05-01T13:02:11.1234567Z", "2024-05-01T13:02:11.5+01:00", "2024-05-01T13:02", "2024-05-01T13:02:11.123456789"]
+    got = [r["t"] for r in spark.createDataFrame([(t,) for t in texts], "s string").select(iso_timestamp("s").alias("t")).collect()]
+    day = dt.datetime(2024, 5, 1)
+    assert got == [day.replace(hour=h, minute=2, second=s, microsecond=m) for h, s, m in [(13, 0, 0), (13, 11, 123456), (12, 11, 500000), (13, 0, 0), (13, 11, 123456)]]
+
+
 def test_double_text_is_shortest_round_trip(spark):
     df = spark.createDataFrame([(24.01,), (4.0,), (1e7,), (12345678.5,), (0.00012,), (0.0,)], "x double")
     got = [r["t"] for r in df.select(double_text("x").alias("t")).collect()]

@@ -6,8 +6,11 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitstar.operators import sales
+from pitstar.operators.repeat_orders import predict_repeat_orders
+from pitstar.plans import analytics_jobs
 
 DAY = dt.date(2026, 1, 1)
 
@@ -82,3 +85,62 @@ def test_restatements_equal_each_state_computed_anew(spark):
             wanted[t, m] = (len(rs), sums[m] and pytest.approx(sums[m]), before.get(m) and pytest.approx(before[m]))
         before = sums
     assert {(r.known_at, r.year_month): (r.lines, r.revenue, r.previous_revenue) for r in found.collect()} == wanted
+
+
+def test_cohorts_of_random_orders(spark):
+    rng = random.Random(4)
+    orders = [(o, rng.choice([None, "A", "a", "B", "C", "D"]), day(rng.choice([None, *range(0, 420, 9)]))) for o in range(80)]
+    lines = [(rng.randrange(90), rng.choice([None, 0.5, 2.0, 8.25])) for _ in range(100)]
+    found = sales.customer_cohorts(spark.createDataFrame(orders, "order_id long, customer_id string, order_day date"), spark.createDataFrame(lines, "order_id long, revenue double"))
+    kept = [(o, c, (d.year, d.month)) for o, c, d in orders if c and d]
+    first = {c: min(m for _, k, m in kept if k == c) for _, c, _ in kept}
+    wanted = {}
+    for cohort, month in {(first[c], m) for _, c, m in kept}:
+        here = [(o, c) for o, c, m in kept if m == month and first[c] == cohort]
+        paid = [r for o, r in lines if r is not None and o in {o for o, _ in here}]
+        since = (month[0] - cohort[0]) * 12 + month[1] - cohort[1]
+        wanted["%d-%02d" % cohort, since] = (sum(f == cohort for f in first.values()), len({c for _, c in here}), len(here), sum(paid) if paid else None)
+    assert {(r.cohort_month, r.months_since): tuple(r)[2:] for r in found.collect()} == wanted
+
+
+def test_list_price_is_the_one_in_force(spark):
+    t = [dt.datetime(1970, 1, 1), dt.datetime(2026, 3, 2, 6), dt.datetime(2026, 3, 9), dt.datetime(9999, 12, 31, 23, 59, 59)]
+    prices = [(1, t[0], t[1], 10.0), (1, t[1], t[2], 20.0), (1, t[2], t[3], None), (2, t[0], t[3], 5.0)]
+    orders = [(100, dt.datetime(2026, 3, 2, 5, 59)), (101, t[1]), (102, t[2]), (103, None)]
+    lines = [(100, 1, 2, 18.0), (101, 1, 1, 19.0), (102, 1, 1, 19.0), (103, 1, 1, 19.0), (100, 2, 3, None), (101, 9, 1, 4.0), (999, 2, 1, 4.0)]
+    found = sales.charged_and_list_revenue(
+        spark.createDataFrame(lines, "order_id long, product_id long, quantity long, revenue double"),
+        spark.createDataFrame(orders, "order_id long, ordered_at timestamp_ntz"),
+        spark.createDataFrame(prices, "product_id long, valid_from timestamp_ntz, valid_to timestamp_ntz, list_price double"),
+    )
+    assert sorted(map(tuple, found.collect())) == [(1, 4, 2, 40.0, 37.0), (2, 2, 0, None, None), (9, 1, 0, None, None)]
+
+
+def test_flat_sales_keeps_every_line_and_replaces_the_table(spark, small, tmp_path):
+    flat = analytics_jobs.flat_sales(spark, small, str(tmp_path))
+    lines = spark.read.parquet(f"{small}/landing_order_details.parquet").select("order_id", "product_id").distinct()
+    assert flat.count() == lines.count() == flat.join(lines, ["order_id", "product_id"]).count()
+    assert analytics_jobs.flat_sales(spark, small, str(tmp_path)).exceptAll(flat).isEmpty()
+    by_category = flat.groupBy("category_id", F.date_format("ordered_on", "yyyy-MM")).agg(F.sum("revenue")).collect()
+    wanted = {(r.category_id, r.year_month): r.revenue for r in analytics_jobs.revenue_by_category_month(spark, small).collect()}
+    assert {tuple(r)[:2]: r[2] for r in by_category} == {k: v and pytest.approx(v) for k, v in wanted.items()}
+
+
+def test_predictions_rank_regular_customers_first_and_never_look_ahead(spark):
+    rng = random.Random(5)
+    today = day(200)
+    # Made up for the test: customer k orders every k + 3 days or so.
+    orders = [(f"c{k}", day(d)) for k in range(60) for d in range(rng.randrange(k + 3), 201, k + 3)] + [(None, today), ("c1", None)]
+    schema = "customer_id string, order_day date"
+    rows = predict_repeat_orders(spark.createDataFrame(orders, schema), today).collect()
+    before = {r.customer_id: r for r in rows if r.as_of == day(170)}
+    assert len(rows) == len({(r.customer_id, r.as_of) for r in rows}) and all(0 <= r.probability <= 1 for r in rows)
+    assert all(r.ordered_again is None for r in rows if r.as_of == today)
+    for c, r in before.items():
+        own = [d for k, d in orders if k == c and d]
+        assert r.orders_before == sum(d <= day(170) for d in own) and r.ordered_again == any(day(170) < d <= today for d in own)
+    again, not_again = ([r.probability for r in before.values() if r.ordered_again is x] for x in (True, False))
+    assert sum((a > b) + (a == b) / 2 for a in again for b in not_again) >= 0.6 * len(again) * len(not_again) > 0
+    cut = predict_repeat_orders(spark.createDataFrame([o for o in orders if o[1] is None or o[1] <= day(170)], schema), today).collect()
+    assert {r.customer_id: pytest.approx(r.probability) for r in cut if r.as_of == day(170)} == {c: r.probability for c, r in before.items()}
+    assert predict_repeat_orders(spark.createDataFrame([], schema), today).count() == 0
