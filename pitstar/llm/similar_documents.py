@@ -119,17 +119,17 @@ def connecting(p: np.ndarray, q: np.ndarray, likeness: np.ndarray, joined: np.nd
     return np.array(chosen, int)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, points: DataFrame, length: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of points whose sets are similar enough."""
     pairs = stored(pairs.distinct(), "candidates")
-    wanted = stored(pairs.select(F.col("a").alias("point")).union(pairs.select("b")).distinct().join(points, "point").select("point", F.col("first_doc").alias("doc_id")), "wanted")
+    wanted = stored(pairs.select(F.col("a").alias("point")).union(pairs.select("b")).distinct(), "wanted")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"point": batch["point"], "shingles": [shingle_set(t, length).tobytes() for t in batch["text"]]})
 
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
-    full = stored(texts.select("point", "text").mapInPandas(sets, "point long, shingles binary"), "shingle-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("point"), "text").join(broadcast_if_small(wanted), "point")
+    full = stored(texts.mapInPandas(sets, "point long, shingles binary"), "shingle-sets")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -185,35 +185,34 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         for batch in batches:
             sets = [shingle_set(t, length) for t in batch["text"]]
             spots = [np.bincount((s >> np.uint64(20)) % np.uint64(GROUPS), minlength=GROUPS).astype("<u4").tobytes() for s in sets]
-            points = [int(np.bitwise_xor.reduce(mixed(s + np.uint64(len(s))))) - (1 << 63) for s in sets]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "point": points, "counts": spots, "leaves": [leaf_keys(s, percent).astype(np.int64) for s in sets]})
+            contents = [int(np.bitwise_xor.reduce(mixed(s + np.uint64(len(s))))) - (1 << 63) for s in sets]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "content": contents, "counts": spots, "leaves": [leaf_keys(s, percent).astype(np.int64) for s in sets]})
 
-    described = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(describe, "doc_id long, n_shingles long, point long, counts binary, leaves array<long>"), "points")
+    described = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(describe, "doc_id long, n_shingles long, content long, counts binary, leaves array<long>"), "described")
     filled = described.where("n_shingles > 0")
-    points = stored(filled.groupBy("point").agg(F.min("doc_id").alias("first_doc")), "distinct-points")
-    # Copies stay out of the leaves: one document stands for each distinct set.
-    # The copies are named by two numbers each, so that the leaves, which are most of the data, needn't be shuffled to leave them out.
-    copies = stored(filled.select("doc_id", "point").join(points, "point").where("doc_id != first_doc").select("doc_id", "point"), "copies")
-    shown = filled.join(broadcast_if_small(copies), ["doc_id", "point"], "left_anti")
-    keyed = shown.select(F.explode("leaves").alias("leaf"), "point", "n_shingles")
-    # Grouped minima and a join, unlike a window, don't need a whole leaf in one task.
+    # A point is a distinct set, named by the first document that has it.
+    points = stored(filled.groupBy("content").agg(F.min("doc_id").alias("point")), "points")
+    # Copies stay out of the leaves.  They are named by two numbers each, so that the leaves, which are most of the data, needn't be shuffled to leave them out.
+    copies = stored(filled.select("doc_id", "content").join(points, "content").where("doc_id != point").select("doc_id", "content"), "copies")
+    shown = filled.join(broadcast_if_small(copies), ["doc_id", "content"], "left_anti").withColumnRenamed("doc_id", "point")
+    # Dealt out once, for the pivots and for the join with them.  A document is in a leaf once and in about as many leaves as it has shingles, so one leaf is a small share of the rows.
+    keyed = shown.select(F.explode("leaves").alias("leaf"), "point", "n_shingles").repartition("leaf")
+    # Grouped minima and a join, unlike a window, don't hold a whole leaf in memory.
     pivots = keyed.groupBy("leaf").agg(F.min("point").alias("pivot"), F.min_by("n_shingles", "point").alias("pivot_size"), F.max("point").alias("other")).where("pivot != other")
     members = stored(keyed.join(pivots.drop("other"), "leaf"), "leaves")
     alike = members.where((F.col("point") != F.col("pivot")) & (100 * F.least("n_shingles", "pivot_size") >= percent * F.greatest("n_shingles", "pivot_size")))
-    links = _verified(alike.select(F.col("pivot").alias("a"), F.col("point").alias("b")), docs, points, length, percent)
+    links = _verified(alike.select(F.col("pivot").alias("a"), F.col("point").alias("b")), docs, length, percent)
     joined = stored(components(links).withColumnRenamed("id", "point"), "joined")
 
     # Leaves with the same members are searched once; those of two were compared above.
     alike_leaves = members.groupBy("leaf").agg(F.sum(F.xxhash64("point").cast("decimal(38,0)")).alias("all"), F.count("*").alias("n")).where("n > 2")
     members = stored(members.join(alike_leaves.groupBy("all", "n").agg(F.min("leaf").alias("leaf")), "leaf").select("leaf", "point"), "searched-leaves")
     likely = stored(_searched(members, joined, shown, percent, True), "likely")
-    links = links.union(_verified(likely.select("a", "b"), docs, points, length, percent))
+    links = links.union(_verified(likely.select("a", "b"), docs, length, percent))
     joined = stored(components(links).withColumnRenamed("id", "point"), "joined")
     members = members.join(likely.where("more").select("leaf").distinct(), "leaf", "left_semi")
-    rest = _verified(_searched(members, joined, shown, percent, False).select("a", "b"), docs, points, length, percent)
+    rest = _verified(_searched(members, joined, shown, percent, False).select("a", "b"), docs, length, percent)
     grouped = stored(components(links.union(rest)).withColumnRenamed("id", "point"), "groups")
-    at = points.join(grouped, "point", "left").select("point", F.coalesce("component_id", "point").alias("grouped"), "first_doc")
-    smallest = at.groupBy("grouped").agg(F.min("first_doc").alias("component_id"))
-    named = at.join(smallest, "grouped").select("point", "component_id")
-    full = described.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("point")).alias("point"))
-    return full.join(named, "point", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = points.join(grouped, "point", "left").select("content", F.coalesce("component_id", "point").alias("component_id"))
+    full = described.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("content")).alias("content"))
+    return full.join(named, "content", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
