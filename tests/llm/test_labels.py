@@ -125,3 +125,12 @@ def test_stages_take_odd_and_empty_input(spark, small, corpus, nothing):
             if name != "packing":
                 assert left.columns == docs.columns
                 assert len(kept) >= 0.75 * docs.count()
+
+
+def test_only_ids_of_leaked_documents_are_broadcast(spark):
+    docs = spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string")
+    aligned = spark.createDataFrame([(2, ["a", "b"]), (2, ["c"])], "doc_id long, item_words array<string>")
+    found = decontamination._texts_of(docs, aligned)
+    assert sorted(map(tuple, found.collect())) == [(2, "two", ["a", "b"]), (2, "two", ["c"])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and all("item_words" not in line for line in plan.split("\n") if "BroadcastHashJoin" in line)
