@@ -135,6 +135,14 @@ def test_vector_links_equal_all_pairs(spark):
     assert got == {i: (sum(i in pair for pair in linked), groups[i]) for i, _ in rows}
 
 
+def test_tiles_meet_without_a_shuffle(spark, tmp_path):
+    rows = [(1, 2, [1.0, 0.0], 0.1), (2, 2, [0.9, 0.1], 0.1), (3, 2, [-1.0, 0.0], 0.1), (4, 3, [1.0, 0.0, 0.0], 0.1)]
+    spark.createDataFrame(rows, "tile long, size long, centre array<double>, radius double").write.parquet(f"{tmp_path}/tiles")
+    pairs = similar_vectors._tile_pairs(spark.read.parquet(f"{tmp_path}/tiles"), 0.45)
+    assert {(r.tile_a, r.tile_b) for r in pairs.collect()} == {(1, 1), (1, 2), (2, 2), (3, 3), (4, 4)}
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark, nothing):
     assert similar_documents.similar_groups(nothing).count() == 0
     assert repeated_spans.drop_repeated_spans(nothing).count() == 0
