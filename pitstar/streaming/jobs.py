@@ -20,6 +20,7 @@ from pitstar.functions.columns import iso_timestamp
 from pitstar.operators.capture import business_columns, first_seen, with_record_columns
 from pitstar.operators.history import scd2_history
 from pitstar.plans.warehouse import key_text
+from pitstar.sources.landing import read_table
 from pitstar.sources.tables import PIECE, StoredTables, key_bucket
 from pitstar.spec import LOAD_ID, RECORD_HASH, RECORD_LOADED_AT, ROW_ID, Spec
 
@@ -27,13 +28,17 @@ THIN_KEY = ["resource", "business_key"]
 ARRIVED_LATE = "_record__arrived_late"
 
 
-def landing_stream(spark: SparkSession, folder: str, resource: str, max_files: int | None = None) -> DataFrame:
-    """A landing table of ``folder`` read as a file stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/landing_{resource}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"landing_{resource}*.parquet")
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A table of ``folder`` read as a file stream, be it one file or a folder of files."""
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+
+
+def landing_stream(spark: SparkSession, folder: str, resource: str, max_files: int | None = None) -> DataFrame:
+    """A landing table of ``folder`` read as a file stream."""
+    return table_stream(spark, folder, f"landing_{resource}", max_files)
 
 
 def packed_versions(snapshot: DataFrame, resource: str, key: Sequence[str]) -> DataFrame:

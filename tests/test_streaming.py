@@ -1,4 +1,7 @@
 import datetime as dt
+import os
+
+import pytest
 
 from pitstar.plans import history_jobs, stream_jobs
 
@@ -35,3 +38,21 @@ def test_late_versions_are_slotted_in(spark):
     assert late.count() == 6 and not found["h5"].arrived_late and found["h6"].is_current == 1
     turned = stream_jobs.history_of_deliveries(spark, [_versions(spark, two), _versions(spark, one), _versions(spark, one + two)])
     assert sorted(map(str, turned.drop("arrived_late").collect())) == sorted(map(str, late.drop("arrived_late").collect()))
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark, small, tmp_path_factory):
+    """The small tables, each as a folder of two files."""
+    folder = tmp_path_factory.mktemp("parts")
+    for name in os.listdir(small):
+        if name.startswith(("landing_", "api_pages")):
+            spark.read.parquet(f"{small}/{name}").repartition(2).write.parquet(f"{folder}/{name}")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ["stream_history"])
+def test_streams_read_tables_of_several_files(spark, small, in_parts, job):
+    def rows(folder):
+        return sorted(str([round(v, 6) if isinstance(v, float) else v for v in r]) for r in getattr(stream_jobs, job)(spark, folder).collect())
+
+    assert rows(in_parts) == rows(small) != []
