@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitstar.plans.page_jobs import land_pages
 from pitstar.plans.shop import shop_spec
 from pitstar.plans.warehouse import union_all
-from pitstar.sources.landing import read_landing, read_table
+from pitstar.sources.landing import read_landing
 from pitstar.sources.sinks import fresh_location
 from pitstar.sources.tables import StoredTables
 from pitstar.spec import LOAD_ID, RECORD_HASH, RECORD_LOADED_AT
@@ -30,6 +30,7 @@ from pitstar.streaming.jobs import (
     order_day_stream,
     packed_versions,
     pages_stream,
+    table_stream,
     validation_stream,
 )
 
@@ -101,10 +102,8 @@ def stream_order_day_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_ingest_pages(spark: SparkSession, folder: str, load_id: str = "1776000000.0") -> DataFrame:
     """Pages landed as fetches stream in; the per-resource summary of the landed load."""
-    schema = read_table(spark, folder, "api_pages").schema
-    pages = spark.readStream.schema(schema).option("pathGlobFilter", "api_pages*.parquet").parquet(folder)
     state = fresh_location(spark, "pages-state")
-    pages_stream(pages, state, fresh_location(spark, "pages-checkpoint")).awaitTermination()
+    pages_stream(table_stream(spark, folder, "api_pages"), state, fresh_location(spark, "pages-checkpoint")).awaitTermination()
     _, summary = land_pages(spark, spark.read.parquet(f"{state}/fetches"), folder, load_id)
     return summary
 
