@@ -50,7 +50,7 @@ def in_parts(spark, small, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", ["stream_history", "stream_ingest_pages", "stream_capture", "stream_landing_validation", "stream_order_day_counts"])
+@pytest.mark.parametrize("job", ["stream_history", "stream_ingest_pages", "stream_capture", "stream_landing_validation", "stream_order_day_counts", "stream_lifetime_value"])
 def test_streams_read_tables_of_several_files(spark, small, in_parts, job):
     def rows(folder):
         return sorted(str([round(v, 6) if isinstance(v, float) else v for v in r]) for r in getattr(stream_jobs, job)(spark, folder).collect())
