@@ -56,3 +56,19 @@ def test_neighbours_increment(spark):
     full = scd2_increment(raw, ["id"], D3, D3, "full")
     assert full.count() == 3
     assert full.where(F.col("_record__is_current") == 1).count() == 1
+
+
+def test_versions_and_history_of_a_numeric_key_need_one_shuffle(spark, tmp_path, capsys):
+    rows = [(1, "A", T1, "r1"), (1, "B", T2, "r2"), (1, "A", T3, "r3"), (2, "A", T2, "r4"), (None, "A", T1, "r5")]
+    _snap(spark, rows).write.parquet(str(tmp_path / "t"))
+    snap = spark.read.parquet(str(tmp_path / "t"))
+    history = scd2_history(capture_changes(snap, key=["id"]), ["id"])
+    history.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted(map(str, history.collect())) == sorted(map(str, scd2_history(capture_changes(snap), ["id"]).collect()))
+
+
+def test_texts_that_hash_alike_stay_one_version(spark):
+    # Made-up keys that hold the separator of the hashed text.
+    snap = spark.createDataFrame([("a|b", "c", T1, "r1"), ("a", "b|c", T2, "r2")], "id string, v string, _load_id string, _row_id string")
+    assert [r["id"] for r in capture_changes(snap, key=["id"]).collect()] == ["a|b"]
