@@ -1,6 +1,6 @@
 import datetime as dt
 
-from pitstar.operators.bridge import bridge
+from pitstar.operators.bridge import TASK_ROWS, bridge, dealt
 from pitstar.spec import Spec, SpecError
 
 import pytest
@@ -73,3 +73,10 @@ def test_spec_rejects_diamonds_and_missing_primary():
         Spec.from_dicts(diamond).validate()
     with pytest.raises(SpecError):
         Spec.from_dicts([{"name": "x", "key": ["x"], "hooks": [{"name": "_hook__x__id", "keyset": "x", "expression": "x"}]}]).validate()
+
+
+def test_joins_on_a_large_bridge_are_dealt_to_tasks_of_bounded_size(spark):
+    rows = spark.range(5).selectExpr("concat('p', id) as _pit_hook__p__id", "id")
+    assert dealt(rows, "_pit_hook__p__id", 10 * TASK_ROWS).rdd.getNumPartitions() == 11
+    assert dealt(rows, "_pit_hook__p__id", 3).rdd.getNumPartitions() == 1
+    assert dealt(rows, "_pit_hook__p__id", None) is rows
