@@ -1,6 +1,7 @@
 import datetime as dt
 
 from pitstar.operators.bridge import TASK_ROWS, bridge, dealt
+from pitstar.operators.events import event_bridge
 from pitstar.spec import Spec, SpecError
 
 import pytest
@@ -80,3 +81,12 @@ def test_joins_on_a_large_bridge_are_dealt_to_tasks_of_bounded_size(spark):
     assert dealt(rows, "_pit_hook__p__id", 10 * TASK_ROWS).rdd.getNumPartitions() == 11
     assert dealt(rows, "_pit_hook__p__id", 3).rdd.getNumPartitions() == 1
     assert dealt(rows, "_pit_hook__p__id", None) is rows
+
+
+def test_events_are_the_same_however_many_tasks_attach_them(spark):
+    spec = Spec.from_dicts([{"name": "parents", "key": ["pid"], "hooks": [{"name": "_hook__p__id", "keyset": "t.p.id", "expression": "pid", "primary": True}], "events": [{"name": "p_made", "expression": "made"}]}])
+    frame = spark.sql("select concat('p', id) as _pit_hook__p__id, concat('2024-01-0', id + 1) as made from range(4)")
+    linked = frame.selectExpr("'parents' as peripheral", "_pit_hook__p__id")
+    one, several = event_bridge(linked, "parents", spec, {"parents": frame}), event_bridge(linked, "parents", spec, {"parents": frame}, 4 * TASK_ROWS)
+    assert several.rdd.getNumPartitions() == 5
+    assert sorted(several.collect()) == sorted(one.collect()) and several.count() == 4
