@@ -90,3 +90,13 @@ def test_products_equal_pairs(kind):
 
 def test_empty_table(nothing):
     assert token_links.aligned_tokens(nothing, *FILES).count() == 0
+
+
+def test_parts_met_first_stay_known(monkeypatch):
+    monkeypatch.setattr(token_links, "KNOWN_PARTS", 3)
+    monkeypatch.setattr(token_links, "LASTING_PARTS", 2)
+    aligner = token_links.Aligner(*FILES, token_links.END)
+    aligner.align(["red green blue grey"])
+    first = list(aligner)[:2]
+    aligner.align(["pink"])
+    assert list(aligner) == [*first, " pink"]
