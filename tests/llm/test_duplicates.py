@@ -115,6 +115,21 @@ def test_recurring_lines_equal_plain_search(spark, data_root):
     assert plain and {(r["_doc"], r["line_no"]) for r in line_templates.recurring_lines(docs).collect()} == plain
 
 
+def test_lines_that_cannot_recur_are_not_stored(spark, monkeypatch):
+    kept, stored = [], line_templates.stored
+
+    def noted(df, name):
+        table = stored(df, name)
+        kept.append((name, table.count()))
+        return table
+
+    monkeypatch.setattr(line_templates, "stored", noted)
+    rows = [(k, f"{chr(0x4E00 + k)} opens this text alone\nread more about all of our other offers on this page") for k in range(30)]
+    found = line_templates.recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["_doc"], r["line_no"]) for r in found) == [(k, 1) for k in range(1, 30)]
+    assert dict(kept)["lines-of-leaves"] == 30 and max(n for _, n in kept) == 30
+
+
 def test_boilerplate_keeps_columns_and_odd_rows(corpus, texts):
     left = line_templates.drop_boilerplate(corpus)
     assert left.columns == corpus.columns
