@@ -1,5 +1,6 @@
 import brute
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,12 @@ def test_near_copies_that_only_link_in_a_chain_are_one_group(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: g for i, (_, g) in brute.shingle_groups(dict(rows), 4, 85).items()}
 
 
+def test_texts_become_sets_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(similar_documents, "TEXTS", 4)
+    batches = [pd.DataFrame({"doc_id": range(n)}) for n in (9, 0, 4)]
+    assert [b["doc_id"].tolist() for b in similar_documents._few_at_a_time(iter(batches))] == [[0, 1, 2, 3], [4, 5, 6, 7], [8], [0, 1, 2, 3]]
+
+
 def test_repeated_spans_equal_plain_search(corpus, texts):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeated_spans.drop_repeated_spans(corpus).collect()}
     assert got == brute.without_repeats(texts, repeated_spans.WINDOW)
