@@ -7,6 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from pitstar.llm import stored, token_links
+from pitstar.llm.tokens import CachingEncoder
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -100,3 +101,18 @@ def test_parts_met_first_stay_known(monkeypatch):
     first = list(aligner)[:2]
     aligner.align(["pink"])
     assert list(aligner) == [*first, " pink"]
+
+
+def test_parts_share_their_numbers_of_tokens():
+    aligner = token_links.Aligner(*FILES, token_links.END)
+    aligner.align(["one two three", "three four five"])
+    numbers = [found[2] for found in aligner.values()]
+    assert len(numbers) > 4 and len({id(n) for n in numbers}) == len(set(numbers))
+
+
+def test_special_tokens_take_up_no_memory_until_a_text_holds_one():
+    encoder = CachingEncoder(FILES[0])
+    encoder.ids("one two")
+    assert "_marked" not in vars(encoder)
+    mark = encoder._marks[0]
+    assert encoder.ids(f"one {mark}").tolist() == Tokenizer.from_file(FILES[0]).encode(f"one {mark}", add_special_tokens=False).ids
